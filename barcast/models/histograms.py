@@ -1,0 +1,121 @@
+"""Binned trees: the per-task arithmetic of the market-wide forest.
+
+Each feature is cut at 247 quantiles. A tree merges them eight at a time into 32 bins, from a
+random offset per feature. So a node costs a short histogram that adds up across tasks, while
+the forest as a whole uses every quantile as a threshold.
+"""
+
+import math
+from dataclasses import dataclass
+
+import numpy as np
+
+BINS = 32
+_MERGED = 8
+_QUANTILES = (BINS - 1) * _MERGED
+_NO_CUT = 255
+
+# The quantile function of a Poisson(1) count: how often a large bootstrap sample holds a row.
+_DRAWS = np.searchsorted(
+    np.cumsum([math.exp(-1) / math.factorial(count) for count in range(12)]),
+    (np.arange(4096) + 0.5) / 4096,
+).astype(np.uint8)
+
+
+def quantile_edges(features: np.ndarray) -> np.ndarray:
+    """Candidate thresholds, a row per feature, staggered so that similar features add detail."""
+    phases = (np.arange(features.shape[1]) * (math.sqrt(5) - 1) / 2) % 1
+    levels = (np.arange(_QUANTILES - 1) + phases[:, None]) / (_QUANTILES - 1)
+    return np.array([np.quantile(*pair) for pair in zip(features.T, levels)])
+
+
+def to_quantiles(features: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """How many edges lie below each value, as bytes with a row per feature."""
+    return np.array([np.searchsorted(*pair) for pair in zip(edges, features.T)], np.uint8)
+
+
+@dataclass(frozen=True)
+class BinnedTrees:
+    """Complete binary trees of one depth, grown a level at a time.
+
+    Each of ``levels`` holds the feature and the cut of its nodes, a row per tree. Rows whose
+    quantile is above the cut go right; a node that does not split sends all rows left.
+    ``values`` are the means of the deepest nodes and ``gains`` each feature's total gain.
+    """
+
+    edges: np.ndarray
+    offsets: np.ndarray
+    levels: tuple[tuple[np.ndarray, np.ndarray], ...]
+    values: np.ndarray
+    gains: np.ndarray
+    seed: int
+
+    @classmethod
+    def roots(cls, edges: np.ndarray, guess: float, n_trees: int, seed: int) -> "BinnedTrees":
+        """Trees without a split, which predict ``guess``."""
+        shape = (n_trees, len(edges))
+        offsets = np.random.default_rng(seed).integers(_MERGED, size=shape, dtype=np.uint8)
+        return cls(edges, offsets, (), np.full((n_trees, 1), guess), np.zeros(shape), seed)
+
+    def deepened(
+        self, feature: np.ndarray, cut: np.ndarray, gain: np.ndarray, shifts: np.ndarray
+    ) -> "BinnedTrees":
+        """These trees with one more level, from the ``best_splits`` of each."""
+        gains = self.gains.copy()
+        np.add.at(gains, (np.arange(len(gains))[:, None], feature), gain)
+        levels = (*self.levels, (feature, cut.astype(np.uint8)))
+        values = self.values.repeat(2, axis=1) + shifts
+        return BinnedTrees(self.edges, self.offsets, levels, values, gains, self.seed)
+
+    def predict(self, features: np.ndarray) -> np.ndarray:
+        """The mean over the trees."""
+        quantiles, rows = to_quantiles(features, self.edges), np.arange(len(features))
+        leaves = (row[self._route(tree, quantiles, rows)] for tree, row in enumerate(self.values))
+        return sum(leaves) / len(self.values)
+
+    def histogram(
+        self, tree: int, block: int, quantiles: np.ndarray, labels: np.ndarray
+    ) -> np.ndarray:
+        """Sums over a tree's sample of one block of rows, per feature, node and bin.
+
+        The real part sums residuals and the imaginary part draws: one number for both halves
+        the scattered writes that dominate the cost. The sample depends only on the seed, the
+        tree and the block, so a retried task draws it again.
+        """
+        random = np.random.default_rng([self.seed, tree, block])
+        draws = _DRAWS.take(random.integers(len(_DRAWS), size=len(labels), dtype=np.uint16))
+        rows = np.flatnonzero(draws > 0)
+        nodes = self._route(tree, quantiles, rows)
+        terms = (draws[rows] * (labels[rows] - self.values[tree][nodes] + 1j)).astype(np.complex64)
+        sums = np.zeros((len(quantiles), self.values.shape[1] * BINS), np.complex64)
+        first_cells = nodes * BINS
+        for feature_sums, column, offset in zip(sums, quantiles, self.offsets[tree]):
+            np.add.at(feature_sums, first_cells + (column.take(rows) + offset) // _MERGED, terms)
+        return sums
+
+    def best_splits(self, tree: int, sums: np.ndarray, min_leaf_rows: int) -> dict[str, np.ndarray]:
+        """From a tree's whole ``histogram``, the split of each node that lowers the error most."""
+        left = sums.reshape(len(self.edges), -1, BINS).cumsum(axis=2)
+        total, nodes = left[0, :, -1], np.arange(left.shape[1])
+        node_rows = np.maximum(total.imag, 1)[:, None]
+        left_rows, right_rows = left.imag, node_rows - left.imag
+        excess = left.real - left_rows * (total.real[:, None] / node_rows)
+        gains = excess**2 * node_rows / np.maximum(left_rows * right_rows, 1)
+        gains *= np.minimum(left_rows, right_rows) >= min_leaf_rows
+
+        # The offsets are random, so they settle ties between features without favouring any.
+        feature = (gains.max(axis=2) * (1 + 1e-6 * self.offsets[tree, :, None])).argmax(axis=0)
+        last_bin = gains[feature, nodes].argmax(axis=1)
+        gain = gains[feature, nodes, last_bin]
+        cut = np.where(gain > 0, (last_bin + 1) * _MERGED - 1 - self.offsets[tree, feature], _NO_CUT)
+        below = np.where(gain > 0, left[feature, nodes, last_bin], total)
+        children = np.column_stack([below, total - below]).ravel()
+        shifts = children.real / np.maximum(children.imag, 1)
+        return {"feature": feature, "cut": cut, "gain": gain, "shifts": shifts}
+
+    def _route(self, tree: int, quantiles: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        nodes = np.zeros(len(rows), np.intp)
+        for feature, cut in self.levels:
+            tested = quantiles.take((feature[tree] * quantiles.shape[1]).take(nodes) + rows)
+            nodes = 2 * nodes + (tested > cut[tree].take(nodes))
+        return nodes
