@@ -10,10 +10,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from barcast.functions.memo import memoized
 from barcast.functions.numeric import ColumnOrName, as_column, growth, ratio
 from barcast.schema import SYMBOL
 
 
+@memoized
 def timeline(keys: Sequence[str] = SYMBOL) -> WindowSpec:
     """The bars of each series in date order."""
     return Window.partitionBy(*keys).orderBy("trade_date")
@@ -24,6 +26,7 @@ def so_far(series: WindowSpec, until: int = 0) -> WindowSpec:
     return series.rowsBetween(Window.unboundedPreceding, until)
 
 
+@memoized
 def rolling(
     aggregate: Callable[[ColumnOrName], Column],
     value: ColumnOrName,
@@ -39,14 +42,21 @@ def rolling(
     return F.when(F.count(value).over(frame) == size, aggregate(value).over(frame))
 
 
+@memoized
+def lagged(value: ColumnOrName, bars_back: int, series: WindowSpec) -> Column:
+    """The value that many bars earlier. Nulls are not skipped."""
+    return F.lag(value, bars_back).over(series)
+
+
 def carry_forward(value: ColumnOrName, series: WindowSpec) -> Column:
     """The value, or the latest earlier one where it is null."""
     return F.last(value, ignorenulls=True).over(so_far(series))
 
 
+@memoized
 def simple_return(price: ColumnOrName, series: WindowSpec) -> Column:
     """The return since the previous bar, however many days back that lies."""
-    return growth(price, F.lag(price).over(series))
+    return growth(price, lagged(price, 1, series))
 
 
 def compounded(returns: ColumnOrName, base: float, series: WindowSpec) -> Column:
@@ -54,6 +64,7 @@ def compounded(returns: ColumnOrName, base: float, series: WindowSpec) -> Column
     return F.product(F.coalesce(returns, F.lit(0.0)) + 1).over(so_far(series)) * base
 
 
+@memoized
 def relative_strength(move: ColumnOrName, size: int, series: WindowSpec) -> Column:
     """The relative strength index from plain means of the last ``size`` gains and losses.
 
@@ -65,6 +76,7 @@ def relative_strength(move: ColumnOrName, size: int, series: WindowSpec) -> Colu
     return 100 - 100 / (1 + F.try_divide(gains, losses))
 
 
+@memoized
 def bands(mean: ColumnOrName, reach: ColumnOrName) -> dict[str, Column]:
     """A mean, the bands at ``reach`` around it and their width relative to it, by part."""
     mid, reach = as_column(mean), as_column(reach)
@@ -72,6 +84,7 @@ def bands(mean: ColumnOrName, reach: ColumnOrName) -> dict[str, Column]:
     return {"mid": mid, "upper": upper, "lower": lower, "width": ratio(upper - lower, mid)}
 
 
+@memoized
 def spreads() -> dict[str, Column]:
     """The three ratios within one bar, by column name."""
     opening, close = F.col("open"), F.col("close")

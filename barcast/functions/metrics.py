@@ -1,15 +1,17 @@
-"""Aggregate expressions for forecast errors and correlation. All combine map-side."""
+"""Expressions for forecast errors and correlation."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-from barcast.functions.numeric import ColumnOrName, as_column, ratio
+from barcast.functions.memo import memoized
+from barcast.functions.numeric import ColumnOrName, as_column, ratio, within_unit
 
 METRICS = ("rmse", "mae", "mape")
 
 _TIE_TOLERANCE = 1e-9
 
 
+@memoized
 def error_metrics(actual: ColumnOrName, forecast: ColumnOrName) -> dict[str, Column]:
     """Root mean squared, mean absolute and mean absolute percentage error, by name.
 
@@ -25,6 +27,7 @@ def error_metrics(actual: ColumnOrName, forecast: ColumnOrName) -> dict[str, Col
     }
 
 
+@memoized
 def error_columns(actual: ColumnOrName, forecast: ColumnOrName, suffix: str = "") -> list[Column]:
     """The three ``error_metrics``, each named by its metric and ``suffix``."""
     return [value.alias(name + suffix) for name, value in error_metrics(actual, forecast).items()]
@@ -52,5 +55,10 @@ def pearson(left: ColumnOrName, right: ColumnOrName) -> Column:
     Spark's own ``corr`` fails on a constant column in ANSI mode.
     """
     scale = F.sqrt(F.regr_sxx(left, right)) * F.sqrt(F.regr_syy(left, right))
-    correlation = ratio(F.regr_sxy(left, right), scale)
-    return F.when(F.abs(correlation) > 1, F.signum(correlation)).otherwise(correlation)
+    return within_unit(ratio(F.regr_sxy(left, right), scale))
+
+
+def standard_score(value: ColumnOrName, group: WindowSpec) -> Column:
+    """How many standard deviations a value lies above its group's mean; null if that is 0."""
+    distance = as_column(value) - F.avg(value).over(group)
+    return F.try_divide(distance, F.stddev_pop(value).over(group))

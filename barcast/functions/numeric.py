@@ -5,9 +5,12 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from barcast.functions.memo import memoized
+
 ColumnOrName = Column | str
 
 
+@memoized
 def as_column(value: ColumnOrName) -> Column:
     """The column of that name, or the expression itself."""
     return F.col(value) if isinstance(value, str) else value
@@ -18,6 +21,7 @@ def is_finite(value: ColumnOrName) -> Column:
     return F.abs(value) < math.inf
 
 
+@memoized
 def finite(value: ColumnOrName) -> Column:
     """The value, with NaN and infinities as null."""
     return F.when(is_finite(value), as_column(value))
@@ -31,3 +35,8 @@ def ratio(numerator: ColumnOrName, divisor: ColumnOrName) -> Column:
 def growth(after: ColumnOrName, before: ColumnOrName) -> Column:
     """The simple return from ``before`` to ``after``, as a fraction."""
     return ratio(after, before) - 1
+
+
+def within_unit(value: Column) -> Column:
+    """The value cut to the range from -1 to 1, which floating-point error can overstep."""
+    return F.when(F.abs(value) > 1, F.signum(value)).otherwise(value)

@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from barcast.functions.memo import memoized
 from barcast.functions.numeric import ColumnOrName, as_column, finite
 
 _DATE = r"(?s)\A(?: *(?!0000)(\d{4})([-/]?)(\d\d)\2(\d\d)(?:[ T].*)?|.*)\z"
@@ -10,6 +11,7 @@ _NUMBER = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 _QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
 
 
+@memoized
 def parse_date(text: ColumnOrName) -> Column:
     """Read a real date written ``yyyyMMdd``, ``yyyy-MM-dd`` or ``yyyy/MM/dd``; else null.
 
@@ -29,6 +31,7 @@ def date_key(day: ColumnOrName) -> Column:
     return F.replace(as_column(day).cast("string"), F.lit("-"))
 
 
+@memoized
 def parse_number(text: ColumnOrName) -> Column:
     """Read a finite decimal with optional sign, point, exponent and padding; else null."""
     text = as_column(text)
@@ -40,6 +43,7 @@ def csv_lines(text: ColumnOrName) -> Column:
     return F.array_remove(F.split(F.regexp_replace(text, "\\A\ufeff", ""), r"\r?\n"), "")
 
 
+@memoized
 def csv_fields(line: ColumnOrName) -> Column:
     """The fields of one CSV line, unquoted but not trimmed.
 

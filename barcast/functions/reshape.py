@@ -5,10 +5,12 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from barcast.functions.memo import memoized
 from barcast.functions.numeric import ColumnOrName
 
 
-def text_array(values: Iterable[str]) -> Column:
+@memoized
+def text_array(values: Sequence[str]) -> Column:
     """A literal array of strings."""
     return F.array(*map(F.lit, values)).cast("array<string>")
 

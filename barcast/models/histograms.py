@@ -1,6 +1,6 @@
 """Binned trees: the per-task arithmetic of the market-wide forest.
 
-Each feature is cut at 247 quantiles. A tree merges them eight at a time into 32 bins, from a
+Each feature is cut at 239 quantiles. A tree merges them sixteen at a time into bins, from a
 random offset per feature. So a node costs a short histogram that adds up across tasks, while
 the forest as a whole uses every quantile as a threshold.
 """
@@ -10,8 +10,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
-BINS = 32
-_MERGED = 8
+BINS = 16
+_MERGED = 16
 _QUANTILES = (BINS - 1) * _MERGED
 _NO_CUT = 255
 

@@ -2,8 +2,8 @@
 
 Rows are binned once and stay where they are. Each level of all trees of all folds is then one
 Spark job: tasks sum their rows into histograms, a shuffle adds those up per tree, and only the
-chosen splits come back. MLlib trains the same way but spends a Java object on every node and
-bin, which at 400 trees of depth 8 costs minutes per fold however few rows there are.
+chosen splits come back. MLlib's forest has a high fixed cost per node, which at 400 trees of
+depth 8 comes to minutes of processor time per fold however few rows there are.
 
 Blocks, samples and the order of summing follow from the keys and the seed alone, so the forest
 is the same on any cluster and after any retry. A row drawn twice counts twice toward a leaf.
@@ -12,9 +12,12 @@ is the same on any cluster and after any retry. A row drawn twice counts twice t
 import math
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +31,10 @@ from barcast.schema import BAR_KEY
 Forests = Mapping[int, BinnedTrees]
 
 _HISTOGRAM = "fold bigint, tree bigint, part bigint, sums binary"
-_SPLIT_PARTS = {"feature": "bigint", "cut": "bigint", "gain": "double", "shifts": "double"}
+_SPLITS = (
+    "fold bigint, tree bigint, "
+    "feature array<bigint>, cut array<bigint>, gain array<double>, shifts array<double>"
+)
 
 
 @dataclass(frozen=True)
@@ -36,7 +42,7 @@ class Layout:
     """Bounds on what one task holds: rows per block, blocks per shard and histograms to add."""
 
     block_rows: int = 32_768
-    shard_blocks: int = 32
+    shard_blocks: int = 128
     fan_in: int = 64
 
 
@@ -46,7 +52,7 @@ def fit_forests(market: Market, settings: RandomForest, layout: Layout = Layout(
     if not sizes:
         return {}
     n_blocks = {fold: math.ceil(size / layout.block_rows) for fold, size in sizes.items()}
-    n_shards = math.ceil(max(n_blocks.values()) / layout.shard_blocks)
+    n_shards = math.ceil(sum(n_blocks.values()) / layout.shard_blocks)
     blocks_of_fold = F.create_map(*(F.lit(n) for entry in n_blocks.items() for n in entry))
     rows = market.training_rows().select(
         "fold",
@@ -56,11 +62,11 @@ def fit_forests(market: Market, settings: RandomForest, layout: Layout = Layout(
         F.col("target_next_close").alias("label"),
     )
     forests = _roots(rows, settings)
-    tasks = _share_out(_binned_blocks(rows, forests), list(sizes), n_shards, settings).persist()
+    tasks = _share_out(_binned_blocks(rows, forests), n_shards, settings.trees).persist()
     try:
         for _ in range(settings.max_depth):
-            histograms = _histograms(tasks, forests)
-            forests = _deepen(_add_up(histograms, n_shards, layout.fan_in), forests, settings)
+            histograms = _add_up(_histograms(tasks, forests), n_shards, layout.fan_in)
+            forests = _deepen(histograms, forests, settings.min_leaf_rows)
     finally:
         tasks.unpersist()
     return forests
@@ -81,11 +87,12 @@ def forest_prediction(forests: Forests) -> Column:
 
 
 def _roots(rows: DataFrame, settings: RandomForest) -> Forests:
-    """Unsplit trees. A fold's first block is a fair sample, so its quantiles place the bins."""
+    """Unsplit trees. Blocks are alike, so the quantiles of a fold's first one place the bins."""
 
     def describe(block: pa.Table) -> pa.Table:
         edges = quantile_edges(as_matrix(block["features"])).tolist()
-        return pa.table({"fold": block["fold"][:1], "edges": [edges], "guess": [np.median(block["label"])]})
+        guess = np.median(block["label"])
+        return pa.table({"fold": block["fold"][:1], "edges": [edges], "guess": [guess]})
 
     schema = "fold int, edges array<array<double>>, guess double"
     described = rows.where("block = 0").groupBy("fold").applyInArrow(describe, schema)
@@ -96,7 +103,7 @@ def _roots(rows: DataFrame, settings: RandomForest) -> Forests:
 
 
 def _binned_blocks(rows: DataFrame, forests: Forests) -> DataFrame:
-    """One stored row per block, holding a byte per feature value and the labels."""
+    """One row per block, holding a byte per feature value and the labels."""
 
     def pack(block: pa.Table) -> pa.Table:
         block = block.sort_by([(name, "ascending") for name in BAR_KEY])
@@ -114,39 +121,36 @@ def _binned_blocks(rows: DataFrame, forests: Forests) -> DataFrame:
     return rows.groupBy("fold", "block").applyInArrow(pack, schema)
 
 
-def _share_out(blocks: DataFrame, folds: list[int], n_shards: int, settings: RandomForest) -> DataFrame:
-    """A partition per fold and shard. While cores would idle, a shard's trees are divided too."""
+def _unpack(row: dict) -> tuple[int, np.ndarray, np.ndarray]:
+    quantiles = np.frombuffer(row["quantiles"], np.uint8).reshape(len(FEATURES), -1)
+    return row["block"], quantiles, np.frombuffer(row["labels"])
+
+
+def _share_out(blocks: DataFrame, n_shards: int, n_trees: int) -> DataFrame:
+    """A partition per shard of blocks. While cores would idle, its ``trees`` are divided too."""
     cores = blocks.sparkSession.sparkContext.defaultParallelism
-    n_shares = min(math.ceil(cores / n_shards), settings.trees)
-    shares = blocks.withColumns(
-        {
-            "shard": F.col("block") % n_shards,
-            "share": F.explode(F.sequence(F.lit(0), F.lit(n_shares - 1))),
-        }
-    ).withColumn("trees", F.sequence("share", F.lit(settings.trees - 1), F.lit(n_shares)))
-    task = ((max(folds) - F.col("fold")) * n_shards + F.col("shard")) * n_shares + F.col("share")
-    return shares.repartitionById(len(folds) * n_shards * n_shares, task.cast("int"))
+    n_shares = min(math.ceil(cores / n_shards), n_trees)
+    return (
+        blocks.withColumn("shard", (F.col("block") + F.col("fold")) % n_shards)
+        .withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(n_shares - 1))))
+        .withColumn("trees", F.sequence("share", F.lit(n_trees - 1), F.lit(n_shares)))
+        .repartitionById(n_shards * n_shares, F.expr(f"int(shard * {n_shares} + share)"))
+    )
 
 
 def _histograms(tasks: DataFrame, forests: Forests) -> DataFrame:
     """Each shard's histogram of each tree's deepest nodes."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packed = sorted((row for b in batches for row in b.to_pylist()), key=lambda row: row["block"])
-        if not packed:
-            return
-        blocks = [
-            (
-                row["block"],
-                np.frombuffer(row["quantiles"], np.uint8).reshape(len(FEATURES), -1),
-                np.frombuffer(row["labels"]),
-            )
-            for row in packed
-        ]
-        fold, shard = packed[0]["fold"], packed[0]["shard"]
-        for tree in packed[0]["trees"]:
-            sums = sum(forests[fold].histogram(tree, *block) for block in blocks)
-            yield pa.record_batch({"fold": [fold], "tree": [tree], "part": [shard], "sums": [sums.tobytes()]})
+        packed = [row for batch in batches for row in batch.to_pylist()]
+        packed.sort(key=itemgetter("fold", "block"))
+        for (fold, shard, trees), rows in groupby(packed, itemgetter("fold", "shard", "trees")):
+            blocks = list(map(_unpack, rows))
+            for tree in trees:
+                sums = sum(forests[fold].histogram(tree, *block) for block in blocks)
+                yield pa.record_batch(
+                    {"fold": [fold], "tree": [tree], "part": [shard], "sums": [sums.tobytes()]}
+                )
 
     return tasks.mapInArrow(count, _HISTOGRAM)
 
@@ -155,34 +159,35 @@ def _add_up(histograms: DataFrame, n_parts: int, fan_in: int) -> DataFrame:
     """Add histograms in stages until each tree has at most ``fan_in`` of them."""
 
     def add(parts: pa.Table) -> pa.Table:
-        sums = pa.array([_total(parts).astype(np.complex64).tobytes()])
-        return parts.drop_columns("sums")[:1].append_column("sums", sums)
+        sums = _total(parts).astype(np.complex64).tobytes()
+        first = parts[:1]
+        return pa.table(
+            {"fold": first["fold"], "tree": first["tree"], "part": first["into"], "sums": [sums]}
+        )
 
     while n_parts > fan_in:
         n_parts = math.ceil(n_parts / fan_in)
-        groups = histograms.groupBy("fold", "tree", F.col("part") % n_parts)
-        histograms = groups.applyInArrow(lambda parts: add(parts.sort_by("part")), _HISTOGRAM)
+        staged = histograms.withColumn("into", F.col("part") % n_parts)
+        histograms = staged.groupBy("fold", "tree", "into").applyInArrow(add, _HISTOGRAM)
     return histograms
 
 
-def _deepen(histograms: DataFrame, forests: Forests, settings: RandomForest) -> Forests:
+def _deepen(histograms: DataFrame, forests: Forests, min_leaf_rows: int) -> Forests:
     """Choose every node's split where its tree's histograms meet, and collect those splits."""
 
     def choose(parts: pa.Table) -> pa.Table:
         fold, tree = parts["fold"][0].as_py(), parts["tree"][0].as_py()
-        splits = forests[fold].best_splits(tree, _total(parts.sort_by("part")), settings.min_leaf_rows)
-        return pa.table({"fold": [fold], "tree": [tree], **{k: [v] for k, v in splits.items()}})
+        splits = forests[fold].best_splits(tree, _total(parts), min_leaf_rows)
+        return pa.Table.from_pylist([{"fold": fold, "tree": tree, **splits}])
 
-    lists = ", ".join(f"{name} array<{kind}>" for name, kind in _SPLIT_PARTS.items())
-    chosen = histograms.groupBy("fold", "tree").applyInArrow(choose, f"fold bigint, tree bigint, {lists}")
-    splits = chosen.toArrow().sort_by("tree")
+    chosen = histograms.groupBy("fold", "tree").applyInArrow(choose, _SPLITS).toArrow()
     deepened = {}
     for fold, forest in forests.items():
-        own = splits.filter(pa.compute.field("fold") == fold)
-        deepened[fold] = forest.deepened(**{name: as_matrix(own[name]) for name in _SPLIT_PARTS})
+        own = chosen.filter(pc.field("fold") == fold).sort_by("tree").drop_columns(["fold", "tree"])
+        deepened[fold] = forest.deepened(*map(as_matrix, own.columns))
     return deepened
 
 
 def _total(parts: pa.Table) -> np.ndarray:
-    buffers = (sums.as_buffer() for sums in parts["sums"])
+    buffers = (sums.as_buffer() for sums in parts.sort_by("part")["sums"])
     return sum(np.frombuffer(buffer, np.complex64).astype(np.complex128) for buffer in buffers)

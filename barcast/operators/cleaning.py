@@ -6,8 +6,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barcast.functions.numeric import ColumnOrName, finite
+from barcast.functions.memo import memoized
+from barcast.functions.numeric import ColumnOrName, as_column, finite
 from barcast.functions.parsing import parse_date, parse_number
+from barcast.functions.reshape import evaluated_once
 from barcast.schema import BAR_COLUMNS, BAR_KEY, MEASURES, SYMBOL, require_columns
 
 
@@ -26,7 +28,7 @@ def one_per_key(
     """
     kept = [name for name in rows.columns if name not in keys and name not in totals]
     return rows.groupBy(*keys).agg(
-        *(pick(f"`{name}`", rank).alias(name) for name in kept),
+        *(_picked(pick, name, rank) for name in kept),
         *(total.alias(name) for name, total in totals.items()),
     )
 
@@ -43,7 +45,13 @@ def typed_bars(raw: DataFrame, strict: bool = False) -> DataFrame:
         day = F.coalesce(day, F.raise_error(message))
     types = dict(raw.dtypes)
     measures = {name: _measure(name, types[name]) for name in MEASURES}
-    return raw.withColumns({"trade_date": day, **measures})
+    dated = raw.select("*", evaluated_once(_day=day))
+    return dated.withColumns({"trade_date": as_column("_day"), **measures}).drop("_day")
+
+
+def dated_bars(raw: DataFrame, strict: bool = False) -> DataFrame:
+    """The rows of ``typed_bars`` that have a valid date, copies included."""
+    return typed_bars(raw, strict).where("trade_date IS NOT NULL")
 
 
 def bad_date_rows(raw: DataFrame) -> DataFrame:
@@ -62,16 +70,13 @@ def normalize_bars(
     """
     require_columns(raw, [*SYMBOL, *BAR_COLUMNS, *filter(None, [sequence])])
     rank = sequence or F.struct(*(F.coalesce(name, F.lit(math.inf)) for name in MEASURES))
-    # A filter on the date itself would be pushed to the scan and parse every date twice.
-    bars = one_per_key(typed_bars(raw, strict), BAR_KEY, rank, _dated=F.count("trade_date"))
-    return bars.where("_dated > 0").drop("_dated")
+    return one_per_key(dated_bars(raw, strict), BAR_KEY, rank)
 
 
 def duplicate_bars(raw: DataFrame) -> DataFrame:
     """Bars stored more than once: their copies, distinct versions, winner and range of closes."""
     versions = (
-        typed_bars(raw)
-        .where(F.isnotnull("trade_date"))
+        dated_bars(raw)
         .groupBy(*BAR_KEY, *MEASURES)
         .agg(F.count("*").alias("copies"), F.min("bar_id").alias("bar_id"))
     )
@@ -88,6 +93,11 @@ def duplicate_bars(raw: DataFrame) -> DataFrame:
     )
 
 
+@memoized
+def _picked(pick: Callable[..., Column], name: str, rank: ColumnOrName) -> Column:
+    return pick(f"`{name}`", rank).alias(name)
+
+
 def _measure(name: str, data_type: str) -> Column:
     if data_type == "string":
         return parse_number(name)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barcast.functions.metrics import METRICS, beats, mape
-from barcast.functions.numeric import growth
+from barcast.functions.numeric import growth, ratio
 from barcast.functions.reshape import as_rows
 from barcast.operators.cleaning import one_per_key
 from barcast.operators.quantiles import exact_median
@@ -60,6 +60,36 @@ def fold_wins(by_fold: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def baseline_significance(
+    forecasts: DataFrame, keys: Sequence[str], critical_value: float = 1.96
+) -> DataFrame:
+    """Whether a model's squared errors differ from the baseline's by more than chance.
+
+    This is the Diebold-Mariano test for one-step forecasts: ``statistic`` is the mean daily
+    excess of squared error over its standard error. The default critical value is that of a
+    two-sided test at 5%, which needs some dozens of rows to be trustworthy.
+    """
+    squared_errors = {m: (F.col(ACTUAL) - F.col(m.column)) ** 2 for m in CONTENDERS}
+    baseline = squared_errors.pop(NAIVE)
+    excesses = [(F.lit(model.name), error - baseline) for model, error in squared_errors.items()]
+    statistic = ratio(F.avg("excess") * F.sqrt(F.count("*")), F.stddev_samp("excess"))
+    verdict = (
+        F.when(F.col("statistic") < -critical_value, "better")
+        .when(F.col("statistic") > critical_value, "worse")
+        .otherwise("undecided")
+    )
+    return (
+        forecasts.select(*keys, as_rows(("model", "excess"), excesses))
+        .groupBy(*keys, "model")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.avg("excess").alias("excess_squared_error"),
+            statistic.alias("statistic"),
+        )
+        .withColumn("verdict", verdict)
+    )
+
+
 def latest_run_means(scored: DataFrame) -> DataFrame:
     """The mean errors of each symbol's last saved run; the higher ``run_id`` breaks a tie."""
     last_save = F.max("saved_at").alias("saved_at")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barcast.functions import indicators
-from barcast.functions.indicators import rolling, timeline
+from barcast.functions.indicators import lagged, rolling, timeline
 from barcast.functions.numeric import growth
 from barcast.operators.smoothing import with_macd
 from barcast.schema import MEASURES, SYMBOL
@@ -75,7 +75,7 @@ def with_lags(
     sources = {"close": "close", "return": "return_1", "vol": "vol"}
     return bars.withColumns(
         {
-            f"{name}_lag_{lag}": F.lag(source, lag).over(series)
+            f"{name}_lag_{lag}": lagged(source, lag, series)
             for lag in lags
             for name, source in sources.items()
         }
@@ -105,7 +105,7 @@ def with_rsi(bars: DataFrame, keys: Sequence[str] = SYMBOL, size: int = 14) -> D
     """Add the relative strength index of the close."""
     series = timeline(keys)
     return (
-        bars.withColumn("_move", F.col("close") - F.lag("close").over(series))
+        bars.withColumn("_move", F.col("close") - lagged("close", 1, series))
         .withColumn(f"rsi_{size}", indicators.relative_strength("_move", size, series))
         .drop("_move")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barcast.functions.reshape import as_rows, text_array
-from barcast.operators.cleaning import typed_bars
+from barcast.operators.cleaning import dated_bars
 from barcast.operators.features import FEATURES, with_returns
 from barcast.operators.quantiles import estimate_quantiles
 from barcast.operators.scoring import ACTUAL, CONTENDERS
@@ -69,8 +69,7 @@ def feed_coverage(raw: DataFrame) -> DataFrame:
     The total merges the monthly sketches, so the table is scanned once.
     """
     monthly = (
-        typed_bars(raw)
-        .where("trade_date IS NOT NULL")
+        dated_bars(raw)
         .groupBy(F.trunc(F.to_date("fetched_at"), "month").alias("month"))
         .agg(
             F.count("*").alias("n_rows"),

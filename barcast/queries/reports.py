@@ -61,6 +61,11 @@ def fold_wins(spark: SparkSession, tables: str) -> DataFrame:
     return comparison.fold_wins(_by_fold(spark, tables), RUN)
 
 
+def baseline_significance(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether each run's models are really better or worse than the baseline, or just lucky."""
+    return comparison.baseline_significance(inputs.scored(spark, tables), RUN)
+
+
 def model_leaderboard(spark: SparkSession, tables: str) -> DataFrame:
     """Which model is best, and how often it beats the baseline, over each symbol's latest run."""
     means = comparison.latest_run_means(inputs.scored(spark, tables))

@@ -12,38 +12,39 @@ from barcast.workspace import new_folder
 
 def stream_ingest_responses(spark: SparkSession, tables: str) -> DataFrame:
     """Bars from arriving API responses, newer downloads replacing older ones."""
-    return _catch_up(ResponseIngest, spark, tables, "api_responses")
+    return _catch_up(ResponseIngest, spark, tables)
 
 
 def stream_import_csv_files(spark: SparkSession, tables: str) -> DataFrame:
     """What each symbol's history covers as its CSV exports arrive."""
-    return _catch_up(ExportIngest, spark, tables, "csv_files")
+    return _catch_up(ExportIngest, spark, tables)
 
 
 def stream_normalize_bars(spark: SparkSession, tables: str) -> DataFrame:
     """Clean, deduplicated bars as downloads land."""
-    return _catch_up(CleanBars, spark, tables, "daily_bars")
+    return _catch_up(CleanBars, spark, tables)
 
 
 def stream_latest_indicators(spark: SparkSession, tables: str) -> DataFrame:
     """Each symbol's latest indicators, restated by late bars."""
-    return _catch_up(LatestIndicators, spark, tables, "daily_bars")
+    return _catch_up(LatestIndicators, spark, tables)
 
 
 def stream_naive_errors(spark: SparkSession, tables: str) -> DataFrame:
     """The baseline's monthly errors, scored as each next bar arrives."""
-    return _catch_up(MonthlyNaiveErrors, spark, tables, "daily_bars")
+    return _catch_up(MonthlyNaiveErrors, spark, tables)
 
 
 def stream_feed_health(spark: SparkSession, tables: str) -> DataFrame:
     """Bad dates, missing values, zeros and late rows per day of download."""
-    return _catch_up(FeedHealth, spark, tables, "daily_bars")
+    return _catch_up(FeedHealth, spark, tables)
 
 
 def stream_forecast_errors(spark: SparkSession, tables: str) -> DataFrame:
     """Each run's pooled errors while its forecasts are still being saved."""
-    return _catch_up(RunningErrors, spark, tables, "saved_forecasts")
+    return _catch_up(RunningErrors, spark, tables)
 
 
-def _catch_up(job: type[StreamJob], spark: SparkSession, tables: str, table: str) -> DataFrame:
-    return job(spark, new_folder(spark, job.__name__)).catch_up(stream_table(spark, tables, table))
+def _catch_up(job: type[StreamJob], spark: SparkSession, tables: str) -> DataFrame:
+    stream = stream_table(spark, tables, job.source)
+    return job(spark, new_folder(spark, job.__name__)).catch_up(stream)

@@ -36,7 +36,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_parquet(spark, f"{folder}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, **options: str) -> DataFrame:
+def stream_table(spark: SparkSession, folder: str, name: str, **options: str | int) -> DataFrame:
     """Read the same table as a stream. ``options`` go to the file source.
 
     The braces make the path a glob, which the source accepts for a single file too.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.functions.metrics import error_columns
-from barcast.operators.cleaning import bad_date_rows, typed_bars
+from barcast.operators.cleaning import bad_date_rows, dated_bars
 from barcast.operators.features import with_features, with_row_index, with_targets
 from barcast.operators.quality import feed_health
 from barcast.schema import BAR_DDL, BAR_KEY, MEASURES, SYMBOL
@@ -34,6 +34,8 @@ INDICATORS = (
 class CleanBars(StreamJob):
     """Normalized bars with their number of ``copies``; the lowest ``bar_id`` wins, however late."""
 
+    source = "daily_bars"
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         schema = f"{BAR_DDL}, bar_id bigint, copies bigint"
@@ -41,10 +43,10 @@ class CleanBars(StreamJob):
         self.rejected = self._table("rejected_bars", f"{SCHEMAS['daily_bars']}, reason string", ("bar_id",))
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        typed = typed_bars(batch).withColumn("copies", F.isnotnull("trade_date").cast("long"))
+        bars = self.bars.winners(dated_bars(batch).withColumn("copies", F.lit(1)))
         in_parallel(
             self.spark,
-            lambda: self.bars.upsert(self.bars.winners(typed).where("copies > 0"), batch_id),
+            lambda: self.bars.upsert(bars, batch_id),
             lambda: self.rejected.upsert(bad_date_rows(batch), batch_id),
         )
 
@@ -115,6 +117,7 @@ class FeedHealth(StreamJob):
     This is a streaming aggregation: its state is one row a day, and changed days are upserted.
     """
 
+    source = "daily_bars"
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:

@@ -15,6 +15,8 @@ class RunningErrors(StreamJob):
     The scored rows are kept by key, so a retried save counts once however late it comes.
     """
 
+    source = "saved_forecasts"
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.scored = self._table("scored", SCHEMAS["saved_forecasts"], (*RUN, "fold", "trade_date"))

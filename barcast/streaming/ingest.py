@@ -15,6 +15,8 @@ class ResponseIngest(StreamJob):
     Ties go to the highest ``response_id`` and then to the first item.
     """
 
+    source = "api_responses"
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.bars = self._table(
@@ -40,6 +42,8 @@ class ResponseIngest(StreamJob):
 class ExportIngest(StreamJob):
     """Each symbol's history merged from its valid exports; the last received file wins a date."""
 
+    source = "csv_files"
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.bars = self._table(

@@ -1,6 +1,7 @@
 """What every streaming job shares: a folder, a checkpoint and idempotent micro-batches."""
 
 from abc import ABC, abstractmethod
+from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -9,7 +10,7 @@ from barcast.sinks.upserts import UpsertTable
 
 
 class StreamJob(ABC):
-    """A stream that keeps tables under ``folder`` current and resumes from its checkpoint there.
+    """Keeps tables under ``folder`` current from a stream of the input table ``source``.
 
     No job has a watermark, because a row may come years late and must still count. State that
     grows with the data therefore lives in the tables, not in the state store. Every write is an
@@ -17,7 +18,8 @@ class StreamJob(ABC):
     checkpoint and the tables belong together and are only ever moved or dropped as a whole.
     """
 
-    output_mode = "append"
+    source: ClassVar[str]
+    output_mode: ClassVar[str] = "append"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -46,5 +48,5 @@ class StreamJob(ABC):
         self.start(stream, availableNow=True).awaitTermination()
         return self.result()
 
-    def _table(self, name: str, schema: str, keys: tuple[str, ...], **rule) -> UpsertTable:
+    def _table(self, name: str, schema: str, keys: tuple[str, ...], **rule: Any) -> UpsertTable:
         return UpsertTable(self.spark, f"{self.folder}/{name}", schema, keys, **rule)
