@@ -12,9 +12,10 @@ from barcast.operators.watchlist import DEFAULT_END, DEFAULT_START
 from barcast.plans.backtest import walk_forward_backtest
 from barcast.plans.forecast_run import ForecastRun
 from barcast.queries.catalog import QUERIES
+from barcast.session import get_session
 from barcast.sinks.files import write_table
 from barcast.sources.csv_exports import read_folder
-from barcast.sources.tables import SCHEMAS, read_parquet, stream_table
+from barcast.sources.tables import BATCH_BYTES, SCHEMAS, read_parquet, stream_table
 from barcast.streaming.bars import CleanBars, FeedHealth, LatestIndicators, MonthlyNaiveErrors
 from barcast.streaming.forecasts import RunningErrors
 from barcast.streaming.ingest import ExportIngest, ResponseIngest
@@ -37,10 +38,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = parser.parse_args(argv)
     if options.command is _run and (problem := _conflict(options)):
         parser.error(problem)
-    builder = SparkSession.builder.appName("barcast")
-    # Recording the call site of every expression would double the time that planning takes.
-    spark = builder.config("spark.python.sql.dataFrameDebugging.enabled", False).getOrCreate()
-    options.command(spark, options).show(truncate=False)
+    options.command(get_session(), options).show(truncate=False)
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -68,7 +66,7 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     job = _STREAMS[options.job](spark, options.output)
-    stream = stream_table(spark, options.tables, job.source, maxBytesPerTrigger=options.batch_size)
+    stream = stream_table(spark, options.tables, job.source, options.batch_size)
     if options.every is None:
         return job.catch_up(stream)
     job.start(stream, processingTime=options.every).awaitTermination()
@@ -135,7 +133,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--tables", required=True)
     stream.add_argument("--output", required=True, help="the job's tables and checkpoint")
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
-    stream.add_argument("--batch-size", type=int, default=2**38, help="input bytes per batch")
+    stream.add_argument("--batch-size", type=int, default=BATCH_BYTES, help="in input bytes")
     return parser
 
 

@@ -5,6 +5,7 @@ window partition however often the bars were downloaded. All indicators on one `
 share a single shuffle and sort.
 """
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, Window, WindowSpec
@@ -36,10 +37,12 @@ def rolling(
 ) -> Column:
     """An aggregate of the last ``size`` values; null unless all of them are present.
 
-    The frame ends on this bar, or on the one before with ``until=-1``.
+    The frame ends on this bar, or on the one before with ``until=-1``. Spark would skip a null,
+    so it goes in as NaN and spoils the result, which is cheaper than counting every frame.
     """
     frame = series.rowsBetween(until + 1 - size, until)
-    return F.when(F.count(value).over(frame) == size, aggregate(value).over(frame))
+    result = aggregate(F.coalesce(value, F.lit(math.nan))).over(frame)
+    return F.when(F.row_number().over(series) >= size - until, F.nanvl(result, F.lit(None)))
 
 
 @memoized

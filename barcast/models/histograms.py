@@ -107,7 +107,8 @@ class BinnedTrees:
         feature = (gains.max(axis=2) * (1 + 1e-6 * self.offsets[tree, :, None])).argmax(axis=0)
         last_bin = gains[feature, nodes].argmax(axis=1)
         gain = gains[feature, nodes, last_bin]
-        cut = np.where(gain > 0, (last_bin + 1) * _MERGED - 1 - self.offsets[tree, feature], _NO_CUT)
+        last_quantile = (last_bin + 1) * _MERGED - 1 - self.offsets[tree, feature]
+        cut = np.where(gain > 0, last_quantile, _NO_CUT)
         below = np.where(gain > 0, left[feature, nodes, last_bin], total)
         children = np.column_stack([below, total - below]).ravel()
         shifts = children.real / np.maximum(children.imag, 1)

@@ -27,6 +27,7 @@ from barcast.models.histograms import BinnedTrees, quantile_edges, to_quantiles
 from barcast.models.market import Market
 from barcast.operators.features import FEATURES
 from barcast.schema import BAR_KEY
+from barcast.workspace import cached
 
 Forests = Mapping[int, BinnedTrees]
 
@@ -62,13 +63,10 @@ def fit_forests(market: Market, settings: RandomForest, layout: Layout = Layout(
         F.col("target_next_close").alias("label"),
     )
     forests = _roots(rows, settings)
-    tasks = _share_out(_binned_blocks(rows, forests), n_shards, settings.trees).persist()
-    try:
+    with cached(_share_out(_binned_blocks(rows, forests), n_shards, settings.trees)) as tasks:
         for _ in range(settings.max_depth):
             histograms = _add_up(_histograms(tasks, forests), n_shards, layout.fan_in)
             forests = _deepen(histograms, forests, settings.min_leaf_rows)
-    finally:
-        tasks.unpersist()
     return forests
 
 

@@ -119,7 +119,9 @@ def leaderboard(means: DataFrame) -> DataFrame:
     return standings.join(medians, "model", "left")
 
 
-def bias_by_move(scored: DataFrame, sharp_fall: float = 0.95, sharp_rise: float = 1.05) -> DataFrame:
+def bias_by_move(
+    scored: DataFrame, sharp_fall: float = 0.95, sharp_rise: float = 1.05
+) -> DataFrame:
     """Each model's signed and absolute percentage error by how the price then moved.
 
     ``sharp_fall`` and ``sharp_rise`` are multiples of the day's close.

@@ -20,8 +20,12 @@ _DECIDING = (*MEASURES, *SPREADS, "volatility_20", "volume_mean_20", "rsi_14", "
 
 
 def has_features(rows: DataFrame) -> Column:
-    """Whether a row of the feature table has all its features, extra ones included."""
-    present = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in _DECIDING))
+    """Whether a row of the feature table has all its features, extra ones included.
+
+    A window that an absurd price made overflow counts as missing, so that no model meets it.
+    """
+    finite = " AND ".join(f"abs({name}) < double('Infinity')" for name in _DECIDING)
+    present = F.expr(f"({finite}) IS TRUE")
     if EXTRA_VALUES in rows.columns:
         return present & F.forall(EXTRA_VALUES, F.isnotnull)
     return present

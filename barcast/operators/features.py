@@ -20,6 +20,9 @@ from barcast.schema import MEASURES, SYMBOL
 LAGS = (1, 2, 3, 4, 5)
 WINDOWS = (5, 10, 20)
 
+# The most earlier bars that any feature but the MACD depends on.
+LOOKBACK = 20
+
 SPREADS = ("intraday_return", "high_low_spread", "open_close_spread")
 LAGGED = tuple(f"{name}_lag_{lag}" for lag in LAGS for name in ("close", "return", "vol"))
 ROLLING = tuple(f"{name}_{n}" for n in WINDOWS for name in ("ma", "volatility", "volume_mean"))

@@ -38,7 +38,6 @@ RUN = ("run_id", "ts_code")
 ACTUAL = "actual_next_close"
 FORECAST_VALUES = (ACTUAL, *(model.column for model in CONTENDERS))
 ERROR_COLUMNS = tuple(model.error(metric) for model in CONTENDERS for metric in METRICS)
-MEAN_COLUMNS = tuple(f"{model.name}_mean" for model in CONTENDERS)
 
 
 def distinct_forecasts(saved: DataFrame) -> DataFrame:

@@ -7,20 +7,20 @@ from barcast.plans.ingest import BarStore, import_files, ingest_responses
 from barcast.queries import inputs
 from barcast.sinks.snapshots import snapshot_manifest, write_snapshots
 from barcast.sources import csv_exports
-from barcast.sources.api_responses import check_responses, decode_items, rejected_responses
+from barcast.sources.api_responses import decoded_items, rejected_responses, unpack_responses
 from barcast.sources.tables import read_table
 from barcast.workspace import new_folder
 
 
 def decode_responses(spark: SparkSession, tables: str) -> DataFrame:
     """Every item of every usable API response as a typed bar."""
-    checked = check_responses(read_table(spark, tables, "api_responses"))
-    return decode_items(checked).drop("fetched_at")
+    calls = read_table(spark, tables, "api_responses").dropDuplicates(["response_id"])
+    return decoded_items(unpack_responses(calls)).drop("fetched_at")
 
 
 def response_errors(spark: SparkSession, tables: str) -> DataFrame:
     """The API responses that must be fetched again, and why."""
-    return rejected_responses(check_responses(read_table(spark, tables, "api_responses")))
+    return rejected_responses(unpack_responses(read_table(spark, tables, "api_responses")))
 
 
 def ingest_api_bars(spark: SparkSession, tables: str) -> DataFrame:
@@ -41,18 +41,18 @@ def coerce_measures(spark: SparkSession, tables: str) -> DataFrame:
 
 def validate_csv_files(spark: SparkSession, tables: str) -> DataFrame:
     """Whether each export can be imported, with its missing columns and bad dates."""
-    return csv_exports.validate_files(read_table(spark, tables, "csv_files"))
+    return csv_exports.validate_files(_typed_lines(spark, tables))
 
 
 def csv_extra_features(spark: SparkSession, tables: str) -> DataFrame:
     """The extra columns of each valid export, and which of them can serve as features."""
-    return csv_exports.profile_extras(read_table(spark, tables, "csv_files"))
+    return csv_exports.profile_extras(csv_exports.kept_lines(_typed_lines(spark, tables)))
 
 
 def import_csv_bars(spark: SparkSession, tables: str) -> DataFrame:
     """Store one typed bar per valid export and day."""
-    bars = import_files(read_table(spark, tables, "csv_files"), new_folder(spark, "csv-bars"))
-    return bars.drop("received_at", "extras")
+    imported = import_files(read_table(spark, tables, "csv_files"), new_folder(spark, "csv-bars"))
+    return imported.bars.drop("received_at", "extras")
 
 
 def upsert_bar_store(spark: SparkSession, tables: str) -> DataFrame:
@@ -78,3 +78,7 @@ def write_bar_snapshots(spark: SparkSession, tables: str) -> DataFrame:
     folder = new_folder(spark, "snapshots")
     write_snapshots(inputs.bars(spark, tables), folder)
     return snapshot_manifest(spark, folder)
+
+
+def _typed_lines(spark: SparkSession, tables: str) -> DataFrame:
+    return csv_exports.typed_lines(read_table(spark, tables, "csv_files"))

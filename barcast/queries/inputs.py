@@ -35,7 +35,8 @@ def features(spark: SparkSession, tables: str) -> DataFrame:
 def features_with_index(spark: SparkSession, tables: str) -> DataFrame:
     """The feature table with each symbol's control index, whatever its watched dates."""
     controls = without_ranges(watched(spark, tables))
-    return with_features(with_index_feature(bars(spark, tables), index_bars(spark, tables), controls))
+    controlled = with_index_feature(bars(spark, tables), index_bars(spark, tables), controls)
+    return with_features(controlled)
 
 
 def model_rows(spark: SparkSession, tables: str) -> DataFrame:

@@ -11,8 +11,13 @@ BAR_KEY = ("ts_code", "trade_date")
 MEASURES = ("open", "high", "low", "close", "pre_close", "vol", "amount")
 BAR_COLUMNS = ("trade_date", *MEASURES)
 
-MEASURES_DDL = ", ".join(f"{name} double" for name in MEASURES)
-BAR_DDL = f"ts_code string, trade_date date, {MEASURES_DDL}"
+
+def doubles(names: Sequence[str]) -> str:
+    """The part of a DDL schema that declares these columns as doubles."""
+    return ", ".join(f"{name} double" for name in names)
+
+
+BAR_DDL = f"ts_code string, trade_date date, {doubles(MEASURES)}"
 
 
 def require_columns(rows: DataFrame, names: Sequence[str]) -> None:

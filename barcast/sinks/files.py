@@ -43,3 +43,10 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     rows = reader.csv(path, multiLine=True, enforceSchema=False, mode="FAILFAST")
     # CSV cannot tell empty text from null, and a symbol is never null.
     return rows.fillna({"ts_code": ""}) if "ts_code" in rows.columns else rows
+
+
+def find_files(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob, on any file system that Spark can read."""
+    glob = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    file_system = glob.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return [found.getPath().toString() for found in file_system.globStatus(glob)]

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barcast.operators.cleaning import one_per_key
+from barcast.sinks.files import find_files
 
-_FOLDER = re.compile(r"(changes|base)-(\d+)")
+_COMPLETE_FOLDER = re.compile(r"/(changes|base)-(\d+)/_SUCCESS$")
 _MAX_LISTED_KEYS = 200
 
 
@@ -22,7 +23,7 @@ class UpsertTable:
     Each load is written to a numbered folder of its own, so it costs only its own size and
     cannot damage what is stored. It counts once Spark has marked it complete. Reading keeps the
     winning row of each key; every ``max_loads`` loads that result is written as a new base.
-    Superseded folders stay as history. One writer at a time is assumed.
+    Folders numbered below the latest base are only history. One writer at a time is assumed.
 
     ``rank`` is a SQL expression over the columns and ``load_no``, and ``pick`` says whether its
     greatest or least value wins: by default the latest load. ``summed`` columns add up instead.
@@ -40,19 +41,22 @@ class UpsertTable:
     def upsert(self, rows: DataFrame, load_no: int | None = None) -> int:
         """Merge in ``rows``, which hold each key once, and return the number of the load.
 
-        A stream passes its batch id, so that a replayed batch is recognized and skipped.
+        A stream passes its batch id, so that a replay of its last batch is recognized and
+        skipped. An earlier id means that the stream lost its checkpoint, and fails.
         """
-        if load_no is None:
-            load_no = self.last_load() + 1
-        if not self.has_load(load_no):
+        last = self.last_load()
+        load_no = last + 1 if load_no is None else load_no
+        if load_no < last:
+            raise ValueError(f"Load {load_no} comes after load {last} of {self.path}")
+        if load_no > last:
             self._write(rows, "changes", load_no)
         if len(self._current_folders()) > self.max_loads:
-            self._write(self.read(), "base", self.last_load())
+            self._write(self.read(), "base", load_no)
         return load_no
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table now, or as it was after load ``as_of``."""
-        return self._read(lambda rows: rows, as_of)
+        return self._resolve(self._current_folders(as_of), lambda rows: rows)
 
     def read_matching(self, wanted: DataFrame, key: str) -> DataFrame:
         """The rows whose ``key`` column has one of the values that ``wanted`` has there.
@@ -60,11 +64,11 @@ class UpsertTable:
         A few values become a Parquet filter, which skips most of the key-sorted files. More
         than that are joined.
         """
-        values = wanted.select(key).distinct()
+        folders, values = self._current_folders(), wanted.select(key).distinct()
         listed = [row[key] for row in values.head(_MAX_LISTED_KEYS + 1)]
         if len(listed) <= _MAX_LISTED_KEYS:
-            return self._read(lambda rows: rows.where(F.col(key).isin(listed)))
-        return self._read(lambda rows: rows.join(values, key, "left_semi"))
+            return self._resolve(folders, lambda rows: rows.where(F.col(key).isin(listed)))
+        return self._resolve(folders, lambda rows: rows.join(values, key, "left_semi"))
 
     def read_load(self, load_no: int) -> DataFrame:
         """The rows that one load brought."""
@@ -83,8 +87,7 @@ class UpsertTable:
         """Whether that load is stored. Loads are numbered from 0 and stored in order."""
         return load_no <= self.last_load()
 
-    def _read(self, narrow: Callable[[DataFrame], DataFrame], as_of: int | None = None) -> DataFrame:
-        folders = self._current_folders(as_of)
+    def _resolve(self, folders: list[str], narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
         rows = narrow(self.spark.read.schema(f"{self.schema}, load_no bigint").parquet(*folders))
         return (self.winners(rows) if len(folders) > 1 else rows).select(*self._fields.names)
 
@@ -102,10 +105,8 @@ class UpsertTable:
         return [self._folder(k, n) for k, n in complete if n > base or (k, n) == ("base", base)]
 
     def _complete_folders(self) -> list[tuple[str, int]]:
-        markers = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/*/_SUCCESS")
-        file_system = markers.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
-        names = (found.getPath().getParent().getName() for found in file_system.globStatus(markers))
-        return [(match[1], int(match[2])) for match in map(_FOLDER.fullmatch, names) if match]
+        matches = map(_COMPLETE_FOLDER.search, find_files(self.spark, f"{self.path}/*/_SUCCESS"))
+        return [(match[1], int(match[2])) for match in matches if match]
 
     def _folder(self, kind: str, load_no: int) -> str:
         return f"{self.path}/{kind}-{load_no:08d}"

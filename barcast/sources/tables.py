@@ -3,10 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barcast.schema import MEASURES_DDL
+from barcast.schema import MEASURES, doubles
+
+# A backlog is worked off in batches of this size, so that a stop loses little work.
+BATCH_BYTES = 256 * 2**30
 
 _RAW_BARS = (
-    f"bar_id bigint, ts_code string, trade_date string, {MEASURES_DDL}, fetched_at timestamp_ntz"
+    f"bar_id bigint, ts_code string, trade_date string, {doubles(MEASURES)}, "
+    "fetched_at timestamp_ntz"
 )
 
 SCHEMAS = {
@@ -24,6 +28,7 @@ SCHEMAS = {
     ),
     "trade_calendar": "cal_date date, is_open boolean",
 }
+REJECTED_BAR_DDL = f"{_RAW_BARS}, reason string"
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
@@ -36,12 +41,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_parquet(spark, f"{folder}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, **options: str | int) -> DataFrame:
-    """Read the same table as a stream. ``options`` go to the file source.
+def stream_table(
+    spark: SparkSession, folder: str, name: str, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """Read the same table as a stream, whole files of about ``batch_bytes`` at a time.
 
     The braces make the path a glob, which the source accepts for a single file too.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).options(**options)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(f"{folder}/{{{name}.parquet}}")
 
 

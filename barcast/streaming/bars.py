@@ -2,16 +2,17 @@
 
 from abc import abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barcast.functions.metrics import error_columns
+from barcast.functions.metrics import METRICS, error_columns
 from barcast.operators.cleaning import bad_date_rows, dated_bars
-from barcast.operators.features import with_features, with_row_index, with_targets
+from barcast.operators.features import LOOKBACK, with_row_index, with_targets, with_window_features
 from barcast.operators.quality import feed_health
-from barcast.schema import BAR_DDL, BAR_KEY, MEASURES, SYMBOL
+from barcast.operators.smoothing import with_macd
+from barcast.schema import BAR_DDL, BAR_KEY, MEASURES, SYMBOL, doubles
 from barcast.sinks.upserts import UpsertTable
-from barcast.sources.tables import SCHEMAS
+from barcast.sources.tables import REJECTED_BAR_DDL
 from barcast.streaming.job import StreamJob
 from barcast.workspace import in_parallel
 
@@ -30,6 +31,14 @@ INDICATORS = (
     "bb_width_20",
 )
 
+_CLEAN_BAR_DDL = f"{BAR_DDL}, bar_id bigint, copies bigint"
+_INDICATORS_DDL = f"ts_code string, trade_date date, n_bars bigint, {doubles(INDICATORS)}"
+_MONTH_DDL = f"ts_code string, month_start date, n_pairs bigint, {doubles(METRICS)}"
+_HEALTH_DDL = (
+    "fetch_day date, n_rows bigint, bad_date_rows bigint, missing_rows bigint, "
+    "non_positive_rows bigint, late_rows bigint, max_delay_days int"
+)
+
 
 class CleanBars(StreamJob):
     """Normalized bars with their number of ``copies``; the lowest ``bar_id`` wins, however late."""
@@ -38,9 +47,10 @@ class CleanBars(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        schema = f"{BAR_DDL}, bar_id bigint, copies bigint"
-        self.bars = self._table("bars", schema, BAR_KEY, rank="bar_id", pick=F.min_by, summed=["copies"])
-        self.rejected = self._table("rejected_bars", f"{SCHEMAS['daily_bars']}, reason string", ("bar_id",))
+        self.bars = self._table(
+            "bars", _CLEAN_BAR_DDL, BAR_KEY, rank="bar_id", pick=F.min_by, summed=["copies"]
+        )
+        self.rejected = self._table("rejected_bars", REJECTED_BAR_DDL, ["bar_id"])
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         bars = self.bars.winners(dated_bars(batch).withColumn("copies", F.lit(1)))
@@ -77,12 +87,17 @@ class LatestIndicators(SymbolView):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        numbers = ", ".join(f"{name} double" for name in INDICATORS)
-        schema = f"ts_code string, trade_date date, n_bars bigint, {numbers}"
-        self.view = self._table("latest_indicators", schema, SYMBOL)
+        self.view = self._table("latest_indicators", _INDICATORS_DDL, SYMBOL)
 
     def derive(self, bars: DataFrame) -> DataFrame:
-        latest = with_row_index(with_features(bars)).where("target_date IS NULL")
+        # Only the exponential averages need the whole history; the windows need just its end.
+        bars_back = F.row_number().over(Window.partitionBy("ts_code").orderBy(F.desc("trade_date")))
+        recent = (
+            with_macd(with_row_index(bars))
+            .withColumn("bars_back", bars_back)
+            .where(F.col("bars_back") <= LOOKBACK + 1)
+        )
+        latest = with_window_features(recent).where("bars_back = 1")
         return latest.withColumn("n_bars", F.col("row_idx") + 1)
 
 
@@ -94,8 +109,7 @@ class MonthlyNaiveErrors(SymbolView):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        schema = "ts_code string, month_start date, n_pairs bigint, rmse double, mae double, mape double"
-        self.view = self._table("naive_errors", schema, ("ts_code", "month_start"))
+        self.view = self._table("naive_errors", _MONTH_DDL, ["ts_code", "month_start"])
 
     def derive(self, bars: DataFrame) -> DataFrame:
         return (
@@ -122,11 +136,7 @@ class FeedHealth(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        schema = (
-            "fetch_day date, n_rows bigint, bad_date_rows bigint, missing_rows bigint, "
-            "non_positive_rows bigint, late_rows bigint, max_delay_days int"
-        )
-        self.days = self._table("feed_health", schema, ("fetch_day",))
+        self.days = self._table("feed_health", _HEALTH_DDL, ["fetch_day"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return feed_health(stream)

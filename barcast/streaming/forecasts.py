@@ -5,9 +5,14 @@ from pyspark.sql import functions as F
 
 from barcast.functions.metrics import METRICS
 from barcast.operators.scoring import RUN, by_model, contender_errors, scored_rows
+from barcast.schema import doubles
 from barcast.sources.tables import SCHEMAS
 from barcast.streaming.job import StreamJob
 
+_ERRORS_DDL = (
+    f"run_id bigint, ts_code string, model string, n_rows bigint, last_fold int, {doubles(METRICS)}"
+)
+
 
 class RunningErrors(StreamJob):
     """Each run's errors per model, pooled over all its scored rows so far.
@@ -19,13 +24,8 @@ class RunningErrors(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.scored = self._table("scored", SCHEMAS["saved_forecasts"], (*RUN, "fold", "trade_date"))
-        errors = ", ".join(f"{metric} double" for metric in METRICS)
-        self.errors = self._table(
-            "running_errors",
-            f"run_id bigint, ts_code string, model string, n_rows bigint, last_fold int, {errors}",
-            (*RUN, "model"),
-        )
+        self.scored = self._table("scored", SCHEMAS[self.source], [*RUN, "fold", "trade_date"])
+        self.errors = self._table("running_errors", _ERRORS_DDL, [*RUN, "model"])
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         self.scored.upsert(scored_rows(batch), batch_id)

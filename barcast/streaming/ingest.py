@@ -1,12 +1,21 @@
 """Jobs that take in API responses and CSV exports as they arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from barcast.schema import BAR_DDL, BAR_KEY
-from barcast.sources import api_responses, csv_exports
+from barcast.plans.ingest import BarStore
+from barcast.schema import BAR_DDL
+from barcast.sources.api_responses import (
+    API_BAR_COLUMNS,
+    API_BAR_KEY,
+    REJECTION_DDL,
+    decoded_items,
+    rejected_responses,
+    unpack_responses,
+)
 from barcast.streaming.job import StreamJob
-from barcast.workspace import in_parallel
+from barcast.workspace import cached, in_parallel
+
+_ITEM_DDL = f"api_name string, {BAR_DDL}, response_id bigint, item_no int, fetched_at timestamp_ntz"
 
 
 class ResponseIngest(StreamJob):
@@ -19,24 +28,20 @@ class ResponseIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.bars = self._table(
-            "bars",
-            f"api_name string, {BAR_DDL}, response_id bigint, item_no int, fetched_at timestamp_ntz",
-            api_responses.API_BAR_KEY,
-            rank="struct(fetched_at, response_id, -item_no)",
-        )
-        self.rejected = self._table("rejected_responses", api_responses.REJECTION_DDL, ("response_id",))
+        latest_download = "struct(fetched_at, response_id, -item_no)"
+        self.bars = self._table("bars", _ITEM_DDL, API_BAR_KEY, rank=latest_download)
+        self.rejected = self._table("rejected_responses", REJECTION_DDL, ["response_id"])
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        checked = api_responses.check_responses(batch)
-        in_parallel(
-            self.spark,
-            lambda: self.bars.upsert(self.bars.winners(api_responses.decode_items(checked)), batch_id),
-            lambda: self.rejected.upsert(api_responses.rejected_responses(checked), batch_id),
-        )
+        with cached(unpack_responses(batch)) as unpacked:
+            in_parallel(
+                self.spark,
+                lambda: self.bars.upsert(self.bars.winners(decoded_items(unpacked)), batch_id),
+                lambda: self.rejected.upsert(rejected_responses(unpacked), batch_id),
+            )
 
     def result(self) -> DataFrame:
-        return self.bars.read().select(*api_responses.API_BAR_COLUMNS)
+        return self.bars.read().select(*API_BAR_COLUMNS)
 
 
 class ExportIngest(StreamJob):
@@ -46,33 +51,11 @@ class ExportIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.bars = self._table(
-            "bars",
-            f"{BAR_DDL}, file_id bigint, received_at timestamp_ntz",
-            BAR_KEY,
-            rank="struct(received_at, file_id)",
-        )
-        self.files = self._table("files", csv_exports.VALIDATION_DDL, ("file_id",))
-        self.rejected = self._table("rejected_files", csv_exports.VALIDATION_DDL, ("file_id",))
+        self.store = BarStore(spark, folder)
+        self.rejected = self.store.rejected
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        def record_files() -> None:
-            self.files.upsert(csv_exports.validate_files(batch), batch_id)
-            self.rejected.upsert(self.files.read_load(batch_id).where("status != 'ok'"), batch_id)
-
-        bars = self.bars.winners(csv_exports.import_bars(batch))
-        in_parallel(self.spark, lambda: self.bars.upsert(bars, batch_id), record_files)
+        self.store.merge_files(batch, batch_id)
 
     def result(self) -> DataFrame:
-        """Per symbol, the files that came and what its history now covers."""
-        files = self.files.read().groupBy("ts_code").agg(
-            F.count("*").alias("n_files"),
-            F.count_if(F.col("status") != "ok").alias("rejected_files"),
-        )
-        history = self.bars.read().groupBy("ts_code").agg(
-            F.count("*").alias("n_bars"),
-            F.min("trade_date").alias("first_date"),
-            F.max("trade_date").alias("last_date"),
-            F.max_by("close", "trade_date").alias("last_close"),
-        )
-        return files.join(history, "ts_code", "left").fillna({"n_bars": 0})
+        return self.store.coverage()

@@ -1,6 +1,7 @@
 """What every streaming job shares: a folder, a checkpoint and idempotent micro-batches."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,5 +49,5 @@ class StreamJob(ABC):
         self.start(stream, availableNow=True).awaitTermination()
         return self.result()
 
-    def _table(self, name: str, schema: str, keys: tuple[str, ...], **rule: Any) -> UpsertTable:
+    def _table(self, name: str, schema: str, keys: Sequence[str], **rule: Any) -> UpsertTable:
         return UpsertTable(self.spark, f"{self.folder}/{name}", schema, keys, **rule)

@@ -4,8 +4,9 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
 from typing import TypeVar
@@ -21,6 +22,7 @@ from barcast.sinks.files import write_table
 Result = TypeVar("Result")
 
 _MAX_PARALLEL_JOBS = 8
+_ROW_GROUP_BYTES = 128 * 2**20
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -58,6 +60,25 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(max(configured, 4 * spark.sparkContext.defaultParallelism), *keys)
 
 
+def widen(documents: DataFrame, *keys: str) -> DataFrame:
+    """Give every core a share of a small table of large documents. A larger one is left alone.
+
+    Spark reads a Parquet row group in one task, however much parsing its documents then take.
+    """
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    n_bytes = documents._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return documents.repartition(cores, *keys) if n_bytes < cores * _ROW_GROUP_BYTES else documents
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` for the jobs of one block. A lost partition is recomputed from its source."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def in_parallel(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
     """Submit independent Spark jobs side by side and return their results in order."""
     with ThreadPoolExecutor(_MAX_PARALLEL_JOBS) as pool:

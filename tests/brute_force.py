@@ -44,6 +44,16 @@ def rmse(actual, forecast) -> float:
     return errors(actual, forecast)[0]
 
 
+def mae(actual, forecast) -> float:
+    """The mean absolute error."""
+    return errors(actual, forecast)[1]
+
+
+def mape(actual, forecast) -> float:
+    """The mean absolute percentage error."""
+    return errors(actual, forecast)[2]
+
+
 def tree_fit(features, labels, weights, depth: int, min_leaf_rows: int) -> np.ndarray:
     """The leaf value of each training row, trying every threshold of every feature in turn."""
 

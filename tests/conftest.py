@@ -1,8 +1,8 @@
 """One local Spark session for all tests, and folders of odd and of empty input tables."""
 
 import pytest
-from pyspark.sql import SparkSession
 
+from barcast.session import get_session
 from barcast.sources.tables import SCHEMAS
 from tests import odd_rows
 from tests.support import frame
@@ -11,18 +11,16 @@ from tests.support import frame
 @pytest.fixture(scope="session")
 def spark():
     # A zone far from UTC shows up any result that depends on the session's zone.
-    session = (
-        SparkSession.builder.master("local[*]")
-        .appName("barcast-tests")
-        .config("spark.ui.enabled", False)
-        .config("spark.ui.showConsoleProgress", False)
-        .config("spark.driver.memory", "4g")
-        .config("spark.default.parallelism", 2)
-        .config("spark.sql.shuffle.partitions", 8)
-        .config("spark.sql.session.timeZone", "Pacific/Apia")
-        .config("spark.sql.codegen.cache.maxEntries", 2000)
-        .config("spark.python.sql.dataFrameDebugging.enabled", False)
-        .getOrCreate()
+    session = get_session(
+        {
+            "spark.master": "local[*]",
+            "spark.ui.enabled": False,
+            "spark.ui.showConsoleProgress": False,
+            "spark.driver.memory": "4g",
+            "spark.default.parallelism": 2,
+            "spark.sql.shuffle.partitions": 8,
+            "spark.sql.session.timeZone": "Pacific/Apia",
+        }
     )
     session.sparkContext.setLogLevel("OFF")
     yield session

@@ -7,8 +7,9 @@ import pytest
 from pyspark.errors import PySparkException
 
 from barcast.operators.cleaning import bad_date_rows, normalize_bars
+from barcast.schema import MEASURES
 from barcast.sources.tables import with_utc_timestamps
-from tests.support import HEADER, day, frame, raw_bar, tuples
+from tests.support import day, frame, raw_bar, tuples
 
 
 @pytest.fixture
@@ -49,8 +50,9 @@ def test_one_error_names_all_missing_columns(raw):
 
 
 def test_a_feed_of_text_without_ids_is_cleaned_by_its_values(spark):
-    schema = "ts_code string, trade_date int, " + HEADER[11:].replace(",", " string,") + " int, `a.b` int"
-    rows = [("A", 20240102, opening, "1", "1", "1", "1", "1", 5, 7) for opening in ("n/a", "9", " 8 ")]
+    texts = ", ".join(f"{name} string" for name in MEASURES[:-1])
+    schema = f"ts_code string, trade_date int, {texts}, amount int, `a.b` int"
+    rows = [("A", 20240102, opening, *["1"] * 5, 5, 7) for opening in ("n/a", "9", " 8 ")]
     bars = normalize_bars(frame(spark, rows, schema), sequence=None)
     assert tuples(bars, "trade_date", "open", "amount", "`a.b`") == [(day(1), 8.0, 5.0, 7)]
 

@@ -1,6 +1,7 @@
 """Indicators on cases worked by hand, and properties of the feature table."""
 
 import pytest
+from pyspark.sql import functions as F
 from pytest import approx
 
 from barcast.operators import features
@@ -13,13 +14,12 @@ from barcast.operators.smoothing import with_macd
 from barcast.operators.watchlist import typed_watchlist
 from barcast.queries import inputs
 from barcast.schema import BAR_DDL, BAR_KEY
-from tests.support import assert_same_rows, closes, column, day, frame, random_walk, tuples
+from tests.support import closes, column, day, frame, random_walk, tuples
 
 
 def test_spreads_have_their_own_signs_and_divisors(spark):
-    rows = [("A", day(i), *prices, 1.0, 1.0, 1.0) for i, prices in enumerate(
-        [(10.0, 12.0, 9.0, 11.0), (0.0, 1.0, 1.0, 2.0), (1e-300, 1.0, 1.0, 1e300)]
-    )]
+    prices = [(10.0, 12.0, 9.0, 11.0), (0.0, 1.0, 1.0, 2.0), (1e-300, 1.0, 1.0, 1e300)]
+    rows = [("A", day(i), *bar, 1.0, 1.0, 1.0) for i, bar in enumerate(prices)]
     spreads = features.with_spreads(frame(spark, rows, BAR_DDL))
     assert column(spreads, "intraday_return") == approx([1 / 10, None, None])
     assert column(spreads, "high_low_spread") == approx([3 / 11, 0, 0])
@@ -69,15 +69,18 @@ def test_derived_prior_close_never_skips_a_null(spark):
 
 
 def test_returns_compound_from_the_base(spark):
-    bars = closes(spark, [1.1, 0.5, None, -3, 2]).drop("pre_close").selectExpr("*", "1d AS pre_close")
-    assert column(features.with_compounded_value(bars), "compounded") == approx([22, 11, 11, 11, 22])
+    bars = closes(spark, [1.1, 0.5, None, -3, 2]).withColumn("pre_close", F.lit(1.0))
+    values = features.with_compounded_value(bars)
+    assert column(values, "compounded") == approx([22, 11, 11, 11, 22])
 
 
 def test_index_returns_follow_the_index_calendar_and_the_watched_range(spark):
     index = closes(spark, [100, 110, 121])
-    stocks = frame(spark, [(s, day(i)) for s in "BCDE" for i in (0, 2, 3)], "ts_code string, trade_date date")
+    days = [(symbol, day(i)) for symbol in "BCDE" for i in (0, 2, 3)]
+    stocks = frame(spark, days, "ts_code string, trade_date date")
     watchlist = [("B", None, None, "A"), ("C", "20240103", None, "A"), ("D", "20240104", None, "A")]
-    joined = with_index_feature(stocks, index, typed_watchlist(frame(spark, watchlist, "watchlist")))
+    watched = typed_watchlist(frame(spark, watchlist, "watchlist"))
+    joined = with_index_feature(stocks, index, watched)
     assert tuples(joined.dropna(subset="index_return_1"), *BAR_KEY, "index_return_1") == [
         ("B", day(2), approx(0.1))
     ]
@@ -100,11 +103,12 @@ def test_neither_later_bars_nor_other_symbols_change_a_feature(spark, odd_tables
     bars = inputs.bars(spark, odd_tables)
     early = "ts_code = 'DIRTY.X' AND trade_date < '2024-04-15'"
     whole, part = with_features(bars).where(early), with_features(bars.where(early).repartition(5))
-    assert_same_rows(part.select(*BAR_KEY, *FEATURES), whole.select(*BAR_KEY, *FEATURES), tolerance=0)
+    assert tuples(part, *BAR_KEY, *FEATURES) == tuples(whole, *BAR_KEY, *FEATURES)
 
 
 def test_feature_vectors_follow_their_names(spark, odd_tables):
-    rows = design_matrix(inputs.features_with_index(spark, odd_tables)).where("row_idx = 0").collect()
+    matrix = design_matrix(inputs.features_with_index(spark, odd_tables))
+    rows = matrix.where("row_idx = 0").collect()
     assert {row.n_features for row in rows} == {43, 44}
     for row in rows:
         assert row.features == [row[name] for name in row.feature_names]

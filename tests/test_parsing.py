@@ -17,7 +17,8 @@ def applied(spark, function, texts):
 
 
 def test_dates_are_read_in_three_formats_with_padding_or_a_time(spark):
-    texts = ["20240229", "2024-02-29", "2024/02/29", "  20240229 ", "2024-02-29T23:00Z", "20240229 \nx"]
+    plain = ["20240229", "2024-02-29", "2024/02/29"]
+    texts = [*plain, "  20240229 ", "2024-02-29T23:00Z", "20240229 \nx"]
     assert set(applied(spark, parse_date, texts).values()) == {date(2024, 2, 29)}
 
 
@@ -41,12 +42,13 @@ def test_decimals_are_numbers(spark):
 
 
 def test_what_a_lenient_cast_would_accept_is_junk(spark):
-    texts = ["", ".", "NaN", "inf", "-Infinity", "1e999", "12.5d", "1f", "0x1p3", "1,204.5", "１", "1\n"]
+    non_finite = ["NaN", "inf", "-Infinity", "1e999"]
+    texts = [*non_finite, "", ".", "12.5d", "1f", "0x1p3", "1,204.5", "１", "1\n"]
     assert set(applied(spark, parse_number, texts).values()) == {None}
 
 
 def test_lines_lose_the_byte_order_mark_and_empty_lines(spark):
-    expected = {"﻿a\r\n\r\nb\n \n": ["a", "b", " "], "": [], "a\rb": ["a\rb"]}
+    expected = {"\ufeffa\r\n\r\nb\n \n": ["a", "b", " "], "": [], "a\rb": ["a\rb"]}
     assert applied(spark, csv_lines, expected) == expected
 
 

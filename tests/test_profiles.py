@@ -52,7 +52,8 @@ def test_feature_profile(spark, tables):
     assert len({row.feature for row in rows}) == len(rows) == 43
     for row in rows:
         values = table[row.feature].dropna()
-        assert row[1:5] == approx((len(values), len(table) - len(values), values.min(), values.max()))
+        assert (row.n_values, row.n_nulls) == (len(values), len(table) - len(values))
+        assert (row.min_value, row.max_value) == approx((values.min(), values.max()))
         assert_quantiles(row, values)
 
 

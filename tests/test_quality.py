@@ -8,9 +8,10 @@ BARS = "ts_code string, trade_date date, close double, vol double"
 
 
 def test_weekdays_are_the_default_calendar(spark):
-    rows = [("A", day(3), 1.0, 5.0), ("A", day(5), 2.0, 0.0), ("A", day(7), 3.0, 0.0), ("A", day(8), 4.0, None)]
-    bars = frame(spark, rows, BARS)
-    assert tuples(missing_trading_days(bars)) == [("A", day(4), "no_bar"), ("A", day(7), "zero_volume")]
+    days = [(3, 1.0, 5.0), (5, 2.0, 0.0), (7, 3.0, 0.0), (8, 4.0, None)]
+    bars = frame(spark, [("A", day(i), close, vol) for i, close, vol in days], BARS)
+    missing = [("A", day(4), "no_bar"), ("A", day(7), "zero_volume")]
+    assert tuples(missing_trading_days(bars)) == missing
     assert tuples(trading_halts(bars)) == [("A", day(4), day(7), 2, 1, 1.0, 4.0)]
 
 

@@ -19,7 +19,13 @@ from tests.odd_rows import export
 from tests.support import day, frame, in_sql, random_walk, tuples
 
 REPORTS = ("metrics_by_fold", "metrics_summary", "feature_importance", "predictions_last_fold")
-CHARTS = ("price_history", "feature_correlation", "top_features", "actual_vs_predicted", "rmse_by_fold")
+CHARTS = (
+    "price_history",
+    "feature_correlation",
+    "top_features",
+    "actual_vs_predicted",
+    "rmse_by_fold",
+)
 
 
 def features_in_sql(spark, folder, bars):

@@ -68,6 +68,8 @@ def test_a_failed_load_leaves_no_trace_and_a_replayed_one_counts_once(spark, tmp
     table.upsert(one, 1)
     table.upsert(one, 1)
     assert tuples(table.read()) == [(1, 2)]
+    with pytest.raises(ValueError, match="Load 0 comes after load 1"):
+        table.upsert(one, 0)
 
 
 @pytest.mark.parametrize("n_wanted", [0, 3, 900])
@@ -86,7 +88,7 @@ def test_exports_may_be_merged_in_any_order_and_twice(spark, odd_tables, tmp_pat
         store = BarStore(spark, str(tmp_path))
         store.merge_files(files.where(batch))
     assert_same_rows(store.outcomes_since(start), in_sql("upsert_bar_store", odd_tables))
-    assert store.rejected_files.read().where("file_id = 9").count() == 1
+    assert store.rejected.read().where("file_id = 9").count() == 1
 
 
 def test_a_refresh_writes_only_what_a_load_can_change(spark, tmp_path):
@@ -99,4 +101,4 @@ def test_a_refresh_writes_only_what_a_load_can_change(spark, tmp_path):
     assert written == [("A", day(i)) for i in range(46, 50)]
     assert store.features.read_load(repeated).isEmpty()
     assert store.features.read().count() == 100
-    assert store.rejected_bars.read().count() == 1
+    assert store.rejected.read().count() == 1

@@ -36,14 +36,16 @@ def stopping_in_batch(job, stop_id):
         (ExportIngest, "stream_import_csv_files", 8),
     ],
 )
-def test_order_batching_and_restarts_do_not_matter(spark, odd_tables, tmp_path, job, query, n_rejected):
+def test_order_batching_and_restarts_do_not_matter(
+    spark, odd_tables, tmp_path, job, query, n_rejected
+):
     rows = pq.read_table(Path(odd_tables, f"{job.source}.parquet"))
     arrivals = np.array_split(np.random.default_rng(0).permutation(len(rows)), 3)
     landing, folder = tmp_path / f"{job.source}.parquet", str(tmp_path / "job")
     landing.mkdir()
     for i in (0, 1):
         pq.write_table(rows.take(arrivals[i]), landing / f"{i}.parquet")
-    stream = stream_table(spark, str(tmp_path), job.source, maxFilesPerTrigger=1)
+    stream = stream_table(spark, str(tmp_path), job.source, batch_bytes=1)
 
     with pytest.raises(StreamingQueryException, match="stopped after writing"):
         stopping_in_batch(job, 1)(spark, folder).catch_up(stream)
@@ -56,11 +58,14 @@ def test_order_batching_and_restarts_do_not_matter(spark, odd_tables, tmp_path,
 
 
 def test_late_bars_split_pairs_and_can_empty_a_month(spark, tmp_path):
+    job = MonthlyNaiveErrors(spark, f"{tmp_path}/job")
+
     def arrive(*bars):
-        frame(spark, bars, "daily_bars").write.mode("append").parquet(f"{tmp_path}/daily_bars.parquet")
-        job = MonthlyNaiveErrors(spark, f"{tmp_path}/job")
-        return tuples(job.catch_up(stream_table(spark, str(tmp_path), job.source)), "n_pairs", "mae")
+        frame(spark, bars, job.source).write.parquet(f"{tmp_path}/{job.source}.parquet", "append")
+        months = job.catch_up(stream_table(spark, str(tmp_path), job.source))
+        return tuples(months, "n_pairs", "mae")
 
-    assert arrive(raw_bar(5, "A", str(day(0))), raw_bar(6, "A", str(day(2)), close=14.0)) == [(1, 4)]
+    ends = (raw_bar(5, "A", str(day(0))), raw_bar(6, "A", str(day(2)), close=14.0))
+    assert arrive(*ends) == [(1, 4)]
     assert arrive(raw_bar(7, "A", str(day(1)), close=11.0)) == [(2, 2)]
     assert arrive(raw_bar(1, "A", str(day(1)), close=None)) == []
