@@ -56,6 +56,12 @@ def carry_forward(value: ColumnOrName, series: WindowSpec) -> Column:
     return F.last(value, ignorenulls=True).over(so_far(series))
 
 
+@memoized
+def change(price: ColumnOrName, series: WindowSpec) -> Column:
+    """The difference to the previous bar."""
+    return as_column(price) - lagged(price, 1, series)
+
+
 @memoized
 def simple_return(price: ColumnOrName, series: WindowSpec) -> Column:
     """The return since the previous bar, however many days back that lies."""
@@ -80,15 +86,55 @@ def relative_strength(move: ColumnOrName, size: int, series: WindowSpec) -> Colu
 
 
 @memoized
-def bands(mean: ColumnOrName, reach: ColumnOrName) -> dict[str, Column]:
-    """A mean, the bands at ``reach`` around it and their width relative to it, by part."""
-    mid, reach = as_column(mean), as_column(reach)
+def lag_columns(lags: Sequence[int], series: WindowSpec) -> dict[str, Column]:
+    """The close, ``return_1`` and volume of earlier bars, by column name."""
+    sources = {"close": "close", "return": "return_1", "vol": "vol"}
+    return {
+        f"{name}_lag_{lag}": lagged(source, lag, series)
+        for lag in lags
+        for name, source in sources.items()
+    }
+
+
+@memoized
+def rolling_columns(sizes: Sequence[int], series: WindowSpec) -> dict[str, Column]:
+    """Moving averages of close and volume and the volatility of ``return_1``, by column name."""
+    statistics = {
+        "ma": (F.avg, "close"),
+        "volatility": (F.stddev_samp, "return_1"),
+        "volume_mean": (F.avg, "vol"),
+    }
+    return {
+        f"{name}_{size}": rolling(aggregate, source, size, series)
+        for size in sizes
+        for name, (aggregate, source) in statistics.items()
+    }
+
+
+@memoized
+def target_columns(series: WindowSpec) -> dict[str, Column]:
+    """The date and close of the next bar and the return to it, by column name."""
+    next_close = F.lead("close").over(series)
+    return {
+        "target_date": F.lead("trade_date").over(series),
+        "target_next_close": next_close,
+        "target_next_return": growth(next_close, "close"),
+    }
+
+
+@memoized
+def band_columns(
+    mean: ColumnOrName, deviation: ColumnOrName, size: int, deviations: float = 2.0
+) -> dict[str, Column]:
+    """Bollinger bands from the mean and standard deviation of ``size`` bars, by column name."""
+    mid, reach = as_column(mean), as_column(deviation) * deviations
     upper, lower = mid + reach, mid - reach
-    return {"mid": mid, "upper": upper, "lower": lower, "width": ratio(upper - lower, mid)}
+    parts = {"mid": mid, "upper": upper, "lower": lower, "width": ratio(upper - lower, mid)}
+    return {f"bb_{part}_{size}": value for part, value in parts.items()}
 
 
 @memoized
-def spreads() -> dict[str, Column]:
+def spread_columns() -> dict[str, Column]:
     """The three ratios within one bar, by column name."""
     opening, close = F.col("open"), F.col("close")
     return {

@@ -1,69 +1,87 @@
-"""Fit one small model per group of rows, such as per symbol and fold.
+"""Fit small models inside tasks, one group of rows at a time.
 
-Spark decides which rows train and test which fit, and shuffles each group to a task. A group
-is part of one series, which has at most one row a day, so the calendar bounds its size.
+Spark decides which rows each fit is tested on and shuffles each group to a task. A group is one
+series or part of it. A series has at most one row a day, so the calendar bounds its size.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from barcast.models.estimator import Estimator
+from barcast.models.estimator import Estimator, Forecast
 from barcast.operators.design import feature_vector
+from barcast.schema import doubles
+
+
+@dataclass(frozen=True)
+class Schedule:
+    """A model and when it is refitted.
+
+    The rows with one non-null value in the column ``per`` form a block. Each block is predicted
+    by a fit on the rows before it: all of them, or the latest ``train_rows``. ``n_features``
+    restricts the fit to that many leading features.
+    """
+
+    model: Estimator
+    per: str = "test_block"
+    train_rows: int | None = None
+    n_features: int | None = None
+
+    def forecasts(
+        self, group: pa.Table, label: str, explain: bool
+    ) -> Iterator[tuple[np.ndarray, Forecast]]:
+        """The positions of each block in a date-ordered group, and its forecast."""
+        features = as_matrix(group["_features"])[:, : self.n_features]
+        labels, blocks = group[label].to_numpy(), group[self.per].to_numpy()
+        for block in np.unique(blocks[~np.isnan(blocks)]):
+            test = np.flatnonzero(blocks == block)
+            train = slice(max(test[0] - (self.train_rows or test[0]), 0), test[0])
+            yield test, self.model.forecast(features[train], labels[train], features[test], explain)
 
 
 def forecast_groups(
     rows: DataFrame,
     groups: Sequence[str],
-    models: Mapping[str, Estimator],
+    schedules: Mapping[str, Schedule],
     label: str = "target_next_close",
     carry: Sequence[str] = (),
     explain: Column | None = None,
 ) -> DataFrame:
-    """Fit ``models`` on each group's 'train' rows and predict its 'test' rows.
+    """Run ``schedules`` on each group of a feature table; return its rows with a ``test_block``.
 
-    ``rows`` is a feature table with the ``groups`` columns and ``role``; every group needs both
-    roles. The result has a row per test row with ``groups``, ``trade_date``, ``label``, the
-    ``carry`` columns, ``train_end``, ``train_rows`` and a prediction column per entry of
-    ``models``. Where ``explain`` holds for a group, its first row also has ``importances``.
+    The result has ``groups``, ``trade_date``, ``label``, the ``carry`` and block columns, and a
+    prediction column per schedule, null outside its blocks. Where ``explain`` holds for a group,
+    the first row of each block also has the model's ``importances``.
     """
-    kept = list(dict.fromkeys([*groups, "trade_date", label, *carry]))
+    blocks = ("test_block", *(schedule.per for schedule in schedules.values()))
+    kept = list(dict.fromkeys([*groups, "trade_date", label, *carry, *blocks]))
     inputs = rows.select(
         *kept,
         feature_vector(rows).alias("_features"),
-        (F.col("role") == "test").alias("_is_test"),
         (F.lit(False) if explain is None else explain).alias("_explain"),
     )
 
     def fit(group: pa.Table) -> pa.Table:
         group = group.sort_by("trade_date")
-        train, test = group.filter(pc.invert(group["_is_test"])), group.filter(group["_is_test"])
-        problem = (as_matrix(train["_features"]), train[label].to_numpy())
-        new_features, explained = as_matrix(test["_features"]), test["_explain"][0].as_py()
-        result = {name: test[name] for name in kept}
-        result["train_end"] = pa.repeat(train["trade_date"][-1], len(test))
-        result["train_rows"] = pa.repeat(len(train), len(test))
-        importances = [None] * len(test)
-        for name, model in models.items():
-            forecast = model.forecast(*problem, new_features, explained)
-            result[name] = forecast.predictions
-            if forecast.importances is not None:
-                importances[0] = forecast.importances
-        return pa.table({**result, "importances": pa.array(importances, pa.list_(pa.float64()))})
-
-    schema = StructType(
-        [
-            *inputs.schema[: len(kept)],
-            *StructType.fromDDL("train_end date, train_rows bigint"),
-            *(StructField(name, DoubleType()) for name in models),
-            StructField("importances", ArrayType(DoubleType())),
-        ]
-    )
+        result, importances = group.select(kept), [None] * len(group)
+        for name, schedule in schedules.items():
+            predictions = np.full(len(group), np.nan)
+            for test, forecast in schedule.forecasts(group, label, group["_explain"][0].as_py()):
+                predictions[test] = forecast.predictions
+                if forecast.importances is not None:
+                    importances[test[0]] = forecast.importances
+            result = result.append_column(name, pa.array(predictions, from_pandas=True))
+        result = result.append_column("importances", pa.array(importances, pa.list_(pa.float64())))
+        return result.filter(result["test_block"].is_valid())
+
+    added = StructType.fromDDL(f"{doubles(list(schedules))}, importances array<double>")
+    schema = StructType([*inputs.schema[: len(kept)], *added])
     return inputs.groupBy(*groups).applyInArrow(fit, schema)
 
 

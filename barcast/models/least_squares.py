@@ -20,21 +20,15 @@ DEPENDENT_BELOW = 1e-10
 
 @dataclass(frozen=True)
 class LeastSquares:
-    """A linear fit with an intercept and no penalty.
-
-    It can be restricted to a number of ``leading`` features or of ``latest`` training rows.
-    """
-
-    leading: int | None = None
-    latest: int | None = None
+    """A linear fit with an intercept and no penalty."""
 
     def forecast(
         self, features: np.ndarray, labels: np.ndarray, new_features: np.ndarray, explain: bool
     ) -> Forecast:
         """Fit and predict. A linear fit has no importances to ``explain``."""
-        matrix = np.column_stack([np.ones(len(labels)), features[:, : self.leading], labels])
-        intercept, weights = solve(triangular_factor(matrix[-(self.latest or len(matrix)) :]))
-        return Forecast(intercept + (new_features[:, : self.leading] * weights).sum(axis=1))
+        matrix = np.column_stack([np.ones(len(labels)), features, labels])
+        intercept, weights = solve(triangular_factor(matrix))
+        return Forecast(intercept + (new_features * weights).sum(axis=1))
 
 
 def triangular_factor(matrix: np.ndarray) -> np.ndarray:

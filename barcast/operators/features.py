@@ -1,7 +1,7 @@
 """The feature table: 43 features and the next-day targets of every bar.
 
 Each step takes normalized bars and adds columns. ``keys`` names the columns that identify one
-series. The steps share one shuffle on those keys, and Catalyst drops whatever a later
+series. The window steps share one shuffle on those keys, and Catalyst drops whatever a later
 ``select`` does not use.
 """
 
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barcast.functions import indicators
-from barcast.functions.indicators import lagged, rolling, timeline
+from barcast.functions.indicators import rolling, timeline
 from barcast.functions.numeric import growth
 from barcast.operators.smoothing import with_macd
 from barcast.schema import MEASURES, SYMBOL
@@ -43,16 +43,31 @@ def with_features(bars: DataFrame, keys: Sequence[str] = SYMBOL) -> DataFrame:
 
 
 def with_window_features(bars: DataFrame, keys: Sequence[str] = SYMBOL) -> DataFrame:
-    """Everything in ``with_features`` but the MACD, which alone needs Python workers."""
-    rows = with_returns(bars, keys)
-    for step in (with_rsi, with_targets, with_lags, with_rolling_statistics, with_bands):
-        rows = step(rows, keys)
-    return with_spreads(rows)
+    """Everything in ``with_features`` but the MACD, which alone needs Python workers.
+
+    Each dependent step is another pass over the rows, so all frames go into a single one.
+    """
+    series = timeline(keys)
+    frames = {
+        **indicators.lag_columns(LAGS, series),
+        **indicators.rolling_columns(WINDOWS, series),
+        **indicators.target_columns(series),
+        "rsi_14": indicators.relative_strength("_move", 14, series),
+        "_deviation": rolling(F.stddev_samp, "close", 20, series),
+    }
+    within_row = indicators.spread_columns() | indicators.band_columns("ma_20", "_deviation", 20)
+    return (
+        with_returns(bars, keys)
+        .withColumn("_move", indicators.change("close", series))
+        .withColumns(frames)
+        .withColumns(within_row)
+        .drop("_move", "_deviation")
+    )
 
 
 def with_spreads(bars: DataFrame) -> DataFrame:
     """Add the intraday return and the high-low and open-close spreads."""
-    return bars.withColumns(indicators.spreads())
+    return bars.withColumns(indicators.spread_columns())
 
 
 def with_returns(bars: DataFrame, keys: Sequence[str] = SYMBOL) -> DataFrame:
@@ -74,41 +89,21 @@ def with_lags(
     bars: DataFrame, keys: Sequence[str] = SYMBOL, lags: Sequence[int] = LAGS
 ) -> DataFrame:
     """Add the close, return and volume of earlier bars. Needs ``return_1``."""
-    series = timeline(keys)
-    sources = {"close": "close", "return": "return_1", "vol": "vol"}
-    return bars.withColumns(
-        {
-            f"{name}_lag_{lag}": lagged(source, lag, series)
-            for lag in lags
-            for name, source in sources.items()
-        }
-    )
+    return bars.withColumns(indicators.lag_columns(lags, timeline(keys)))
 
 
 def with_rolling_statistics(
     bars: DataFrame, keys: Sequence[str] = SYMBOL, sizes: Sequence[int] = WINDOWS
 ) -> DataFrame:
     """Add moving averages of close and volume, and the volatility. Needs ``return_1``."""
-    series = timeline(keys)
-    statistics = {
-        "ma": (F.avg, "close"),
-        "volatility": (F.stddev_samp, "return_1"),
-        "volume_mean": (F.avg, "vol"),
-    }
-    return bars.withColumns(
-        {
-            f"{name}_{size}": rolling(aggregate, source, size, series)
-            for size in sizes
-            for name, (aggregate, source) in statistics.items()
-        }
-    )
+    return bars.withColumns(indicators.rolling_columns(sizes, timeline(keys)))
 
 
 def with_rsi(bars: DataFrame, keys: Sequence[str] = SYMBOL, size: int = 14) -> DataFrame:
     """Add the relative strength index of the close."""
     series = timeline(keys)
     return (
-        bars.withColumn("_move", F.col("close") - lagged("close", 1, series))
+        bars.withColumn("_move", indicators.change("close", series))
         .withColumn(f"rsi_{size}", indicators.relative_strength("_move", size, series))
         .drop("_move")
     )
@@ -119,28 +114,17 @@ def with_bands(
 ) -> DataFrame:
     """Add the Bollinger bands of the close and their relative width."""
     series = timeline(keys)
-    average = f"ma_{size}"
-    mean = F.col(average) if average in bars.columns else rolling(F.avg, "close", size, series)
-    reach = rolling(F.stddev_samp, "close", size, series) * deviations
-    parts = indicators.bands("_mean", "_reach")
-    return (
-        bars.withColumns({"_mean": mean, "_reach": reach})
-        .withColumns({f"bb_{part}_{size}": value for part, value in parts.items()})
-        .drop("_mean", "_reach")
-    )
+    frames = {
+        "_mean": rolling(F.avg, "close", size, series),
+        "_deviation": rolling(F.stddev_samp, "close", size, series),
+    }
+    bands = indicators.band_columns("_mean", "_deviation", size, deviations)
+    return bars.withColumns(frames).withColumns(bands).drop(*frames)
 
 
 def with_targets(bars: DataFrame, keys: Sequence[str] = SYMBOL) -> DataFrame:
     """Add the date and close of the next bar, and the return to it."""
-    series = timeline(keys)
-    next_close = F.lead("close").over(series)
-    return bars.withColumns(
-        {
-            "target_date": F.lead("trade_date").over(series),
-            "target_next_close": next_close,
-            "target_next_return": growth(next_close, "close"),
-        }
-    )
+    return bars.withColumns(indicators.target_columns(timeline(keys)))
 
 
 def with_row_index(rows: DataFrame, keys: Sequence[str] = SYMBOL) -> DataFrame:

@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barcast.functions.indicators import lagged, timeline
 from barcast.functions.reshape import as_rows
 from barcast.operators.calendar import number_days
 from barcast.schema import SYMBOL
@@ -67,49 +68,54 @@ class MarketFold(NamedTuple):
         return F.col("trade_date").between(self.test_start, self.test_end)
 
 
-def assign_folds(
+def rows_in_folds(
     rows: DataFrame, keys: Sequence[str] = SYMBOL, folds: WalkForward = WalkForward()
 ) -> DataFrame:
-    """Repeat each numbered row for every fold that uses it.
+    """Each numbered row that some fold uses, once.
 
-    Adds ``fold``, ``role`` ('train' or 'test') and the series' ``last_fold``. Folds follow from
-    the row number by arithmetic, so there is neither a range join nor another shuffle.
+    Adds ``test_block``, the fold that tests the row if one does, the series' ``last_fold`` and
+    the ``previous_date``. Folds follow from the row number by arithmetic, so there is neither a
+    range join nor another shuffle.
     """
-    first_use = F.greatest("tested_in", F.lit(1))
+    series = timeline(keys)
+    whole_series = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    tested_in = folds.tested_in(F.col("row_idx"))
+    from_series = {
+        "last_fold": folds.fold_count(F.count("*").over(whole_series)),
+        "previous_date": lagged("trade_date", 1, series),
+    }
     return (
-        rows_in_folds(rows, keys, folds)
-        .withColumn("fold", F.explode(F.sequence(first_use, "last_fold")))
-        .withColumn("role", role(F.col("fold") == F.col("tested_in")))
-        .drop("tested_in")
+        rows.withColumns(from_series)
+        .withColumn("test_block", F.when(tested_in >= 1, tested_in))
+        .where("coalesce(test_block, 1) <= last_fold")
     )
 
 
-def assign_last_fold(
-    rows: DataFrame, keys: Sequence[str] = SYMBOL, folds: WalkForward = WalkForward()
-) -> DataFrame:
-    """``assign_folds`` for the highest fold of each series only."""
-    return assign_folds(rows, keys, folds).where("fold = last_fold")
-
-
 def held_out_rows(
     rows: DataFrame, keys: Sequence[str] = SYMBOL, folds: WalkForward = WalkForward()
 ) -> DataFrame:
     """The test rows alone, each with its ``fold``."""
     used = rows_in_folds(rows, keys, folds)
-    return used.where("tested_in >= 1").withColumnRenamed("tested_in", "fold")
+    return used.where("test_block IS NOT NULL").withColumnRenamed("test_block", "fold")
 
 
-def rows_in_folds(rows: DataFrame, keys: Sequence[str], folds: WalkForward) -> DataFrame:
-    """Each row that some fold uses, once, with ``tested_in`` and the series' ``last_fold``."""
-    n_rows = F.count("*").over(Window.partitionBy(*keys))
-    return rows.withColumns(
-        {"tested_in": folds.tested_in(F.col("row_idx")), "last_fold": folds.fold_count(n_rows)}
-    ).where("tested_in <= last_fold AND last_fold > 0")
+def assign_folds(
+    rows: DataFrame, keys: Sequence[str] = SYMBOL, folds: WalkForward = WalkForward()
+) -> DataFrame:
+    """Repeat each row for every ``fold`` that uses it, with the ``role`` 'train' or 'test'."""
+    return (
+        rows_in_folds(rows, keys, folds)
+        .withColumn("fold", F.explode(F.sequence(F.coalesce("test_block", F.lit(1)), "last_fold")))
+        .withColumn("role", F.expr("IF(fold = test_block, 'test', 'train')"))
+        .drop("test_block")
+    )
 
 
-def role(is_test: Column) -> Column:
-    """The ``role`` of a row in one fit."""
-    return F.when(is_test, "test").otherwise("train")
+def assign_last_fold(
+    rows: DataFrame, keys: Sequence[str] = SYMBOL, folds: WalkForward = WalkForward()
+) -> DataFrame:
+    """``assign_folds`` for the highest fold of each series only."""
+    return assign_folds(rows, keys, folds).where("fold = last_fold")
 
 
 def fold_bounds(assigned: DataFrame, keys: Sequence[str] = SYMBOL) -> DataFrame:

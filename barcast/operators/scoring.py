@@ -67,14 +67,14 @@ def contender_errors() -> list[Column]:
     return [error for m in CONTENDERS for error in error_columns(ACTUAL, m.column, m.suffix)]
 
 
+def tested_period() -> list[Column]:
+    """The aggregates ``test_start`` and ``test_end`` over the test rows of a fold."""
+    return [F.min("trade_date").alias("test_start"), F.max("trade_date").alias("test_end")]
+
+
 def fold_metrics(forecasts: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
     """One row per fold: any further ``totals``, the test period and the nine errors."""
-    return forecasts.groupBy(*keys, "fold").agg(
-        *totals,
-        F.min("trade_date").alias("test_start"),
-        F.max("trade_date").alias("test_end"),
-        *contender_errors(),
-    )
+    return forecasts.groupBy(*keys, "fold").agg(*totals, *tested_period(), *contender_errors())
 
 
 def mean_metrics(by_fold: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
