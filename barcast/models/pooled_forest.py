@@ -85,19 +85,25 @@ def forest_prediction(forests: Forests) -> Column:
 
 
 def _roots(rows: DataFrame, settings: RandomForest) -> Forests:
-    """Unsplit trees. Blocks are alike, so the quantiles of a fold's first one place the bins."""
+    """Unsplit trees. Each bin edge lies midway between where a fold's blocks would put it."""
 
     def describe(block: pa.Table) -> pa.Table:
-        edges = quantile_edges(as_matrix(block["features"])).tolist()
-        guess = np.median(block["label"])
-        return pa.table({"fold": block["fold"][:1], "edges": [edges], "guess": [guess]})
-
-    schema = "fold int, edges array<array<double>>, guess double"
-    described = rows.where("block = 0").groupBy("fold").applyInArrow(describe, schema)
-    return {
-        fold: BinnedTrees.roots(np.array(edges), guess, settings.trees, settings.seed)
-        for fold, edges, guess in described.collect()
-    }
+        edges = quantile_edges(np.column_stack([as_matrix(block["features"]), block["label"]]))
+        return pa.table({"fold": block["fold"][:1], "edges": [edges.ravel()]})
+
+    edges = (
+        rows.groupBy("fold", "block")
+        .applyInArrow(describe, "fold int, edges array<double>")
+        .select("fold", F.posexplode("edges").alias("position", "edge"))
+        .groupBy("fold", "position")
+        .agg((F.min("edge") / 2 + F.max("edge") / 2).alias("edge"))
+    )
+    roots = {}
+    for fold, own in edges.toArrow().sort_by("position").to_pandas().groupby("fold"):
+        *of_features, of_label = own["edge"].to_numpy().reshape(len(FEATURES) + 1, -1)
+        guess = np.median(of_label)
+        roots[fold] = BinnedTrees.roots(np.array(of_features), guess, settings.trees, settings.seed)
+    return roots
 
 
 def _binned_blocks(rows: DataFrame, forests: Forests) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barcast.functions.numeric import finite
 from barcast.functions.reshape import text_array
 from barcast.operators.features import FEATURES, SPREADS, with_row_index
 from barcast.schema import MEASURES, SYMBOL
@@ -19,6 +20,12 @@ EXTRA_VALUES = "extra_values"
 _DECIDING = (*MEASURES, *SPREADS, "volatility_20", "volume_mean_20", "rsi_14", "bb_width_20")
 
 
+def as_extra_features(bars: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Make further numeric columns of the bars features of every per-series model."""
+    values = F.array(*(finite(F.col(f"`{name}`").cast("double")) for name in names))
+    return bars.withColumns({EXTRA_NAMES: text_array(names), EXTRA_VALUES: values})
+
+
 def has_features(rows: DataFrame) -> Column:
     """Whether a row of the feature table has all its features, extra ones included.
 

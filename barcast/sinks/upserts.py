@@ -74,6 +74,11 @@ class UpsertTable:
         """The rows that one load brought."""
         return self.spark.read.schema(self.schema).parquet(self._folder("changes", load_no))
 
+    def read_touched(self, load_no: int, key: str) -> DataFrame:
+        """``read_matching`` for the values in the latest load, which is number ``load_no``."""
+        load = self.read_load(load_no)
+        return self.read_matching(load, key) if load_no > 0 else load
+
     def winners(self, rows: DataFrame) -> DataFrame:
         """Reduce rows to one per key by this table's rule."""
         totals = {name: F.sum(name) for name in self.summed}

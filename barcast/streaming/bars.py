@@ -75,7 +75,7 @@ class SymbolView(CleanBars):
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         super().merge(batch, batch_id)
-        histories = self.bars.read_matching(self.bars.read_load(batch_id), "ts_code")
+        histories = self.bars.read_touched(batch_id, "ts_code")
         self.view.upsert(self.derive(histories.select(*BAR_KEY, *MEASURES)), batch_id)
 
     def result(self) -> DataFrame:

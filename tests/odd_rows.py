@@ -10,7 +10,7 @@ from tests.support import HEADER, NOON, day, random_walk, raw_bar
 
 FIELDS = HEADER.split(",")
 LATE = datetime(2026, 3, 1)
-ODD_SYMBOLS = ("long.x", "LONG.X ", "LONG_X", "", 'a,"b"/c=%41', "#股票\n")
+ODD_SYMBOLS = ("long.x", "LONG.X ", "LONG_X", "", 'a,"b"/c=%41', "#股票\n", "X" * 300)
 
 
 def tables() -> dict[str, list[tuple]]:

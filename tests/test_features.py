@@ -7,7 +7,7 @@ from pytest import approx
 from barcast.operators import features
 from barcast.operators.cleaning import normalize_bars
 from barcast.operators.correlation import feature_correlation
-from barcast.operators.design import complete_rows, design_matrix
+from barcast.operators.design import as_extra_features, complete_rows, design_matrix
 from barcast.operators.features import FEATURES, TARGETS, with_features
 from barcast.operators.market_index import with_index_feature
 from barcast.operators.smoothing import with_macd
@@ -115,6 +115,13 @@ def test_feature_vectors_follow_their_names(spark, odd_tables):
         assert row.label == row.target_next_close
 
 
+def test_a_null_in_an_extra_feature_makes_its_row_incomplete(spark):
+    bars = normalize_bars(frame(spark, random_walk("A", 24, seed=1), "daily_bars"))
+    rated = bars.selectExpr("*", "nullif(bar_id, 21) AS rate")
+    matrix = design_matrix(with_features(as_extra_features(rated, ["rate"])))
+    assert [vector[43] for vector in column(matrix, "features")] == [20, 22]
+
+
 @pytest.mark.parametrize(("values", "expected"), [([1, 2, 4], 1), ([0.1] * 3, None), ([5], None)])
 def test_correlation_skips_absent_columns_and_is_null_without_variation(spark, values, expected):
     matrix = feature_correlation(closes(spark, values))
