@@ -13,7 +13,7 @@ from barcast.plans.backtest import walk_forward_backtest
 from barcast.plans.forecast_run import ForecastRun
 from barcast.queries.catalog import QUERIES
 from barcast.session import get_session
-from barcast.sinks.files import write_table
+from barcast.sinks.files import write_csv, write_table
 from barcast.sources.csv_exports import read_folder
 from barcast.sources.tables import BATCH_BYTES, SCHEMAS, read_parquet, stream_table
 from barcast.streaming.bars import CleanBars, FeedHealth, LatestIndicators, MonthlyNaiveErrors
@@ -38,7 +38,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = parser.parse_args(argv)
     if options.command is _run and (problem := _conflict(options)):
         parser.error(problem)
-    options.command(get_session(), options).show(truncate=False)
+    try:
+        options.command(get_session(), options).show(truncate=False)
+    except ValueError as error:
+        parser.exit(1, f"{parser.prog}: {error}\n")
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -46,7 +49,9 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if options.mode == "csv":
         if options.input.rstrip("/").endswith(".parquet"):
             return run.from_csv(read_parquet(spark, options.input))
-        return run.from_csv(read_folder(spark, options.input, *options.symbols))
+        files = read_folder(spark, options.input, *options.symbols)
+        write_csv(files.select("file_id", "path"), f"{options.output}/file_paths")
+        return run.from_csv(files)
     source, watchlist = read_parquet(spark, options.input), _watchlist(spark, options)
     if options.mode == "api":
         return run.from_api(source, watchlist, options.strict)

@@ -27,10 +27,12 @@ def one_per_key(
     number of copies shrinks to one row per task before the shuffle.
     """
     kept = [name for name in rows.columns if name not in keys and name not in totals]
-    return rows.groupBy(*keys).agg(
-        *(_picked(pick, name, rank) for name in kept),
-        *(total.alias(name) for name, total in totals.items()),
-    )
+    groups, named_totals = rows.groupBy(*keys), [x.alias(name) for name, x in totals.items()]
+    if isinstance(rank, str):
+        # Picking numbers one by one keeps the hash aggregate and lets Catalyst prune columns.
+        return groups.agg(*(_picked(pick, name, rank) for name in kept), *named_totals)
+    winner = pick(F.struct(*(f"`{name}`" for name in kept)), rank).alias("_winner")
+    return groups.agg(winner, *named_totals).select(*keys, "_winner.*", *totals)
 
 
 def typed_bars(raw: DataFrame, strict: bool = False) -> DataFrame:

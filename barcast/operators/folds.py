@@ -46,10 +46,6 @@ class WalkForward:
         """The fold whose test block holds a row; below 1 for the first training rows."""
         return (F.floor((row_idx - self.first_train_rows) / self.test_rows) + 1).cast("int")
 
-    def first_test_row(self, fold: Column) -> Column:
-        """The number of a fold's first test row, which is also its count of training rows."""
-        return (fold - 1) * self.test_rows + self.first_train_rows
-
 
 class MarketFold(NamedTuple):
     """One fold on the calendar that all series share."""

@@ -26,7 +26,8 @@ def response_errors(spark: SparkSession, tables: str) -> DataFrame:
 def ingest_api_bars(spark: SparkSession, tables: str) -> DataFrame:
     """Store one stock or index bar per symbol and day from the logged responses."""
     responses = read_table(spark, tables, "api_responses")
-    return ingest_responses(responses, new_folder(spark, "api-bars"))
+    ingested = ingest_responses(responses, new_folder(spark, "api-bars"))
+    return ingested.stocks.unionByName(ingested.indexes)
 
 
 def scan_csv_bars(spark: SparkSession, tables: str) -> DataFrame:

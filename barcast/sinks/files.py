@@ -13,10 +13,9 @@ _CSV_DIALECT = {
 }
 
 
-def write_table(rows: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write Parquet. What is returned no longer depends on the lineage of ``rows``."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.parquet(path, partitionBy=partition_by)
+    rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -45,8 +44,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     return rows.fillna({"ts_code": ""}) if "ts_code" in rows.columns else rows
 
 
-def find_files(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob, on any file system that Spark can read."""
-    glob = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    file_system = glob.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    return [found.getPath().toString() for found in file_system.globStatus(glob)]
+def completed_folders(spark: SparkSession, parent: str) -> list[str]:
+    """The names of the folders in ``parent`` that Spark finished writing, on any file system."""
+    markers = spark._jvm.org.apache.hadoop.fs.Path(f"{parent}/*/_SUCCESS")
+    file_system = markers.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return [found.getPath().getParent().getName() for found in file_system.globStatus(markers)]

@@ -4,26 +4,35 @@ import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barcast.operators.cleaning import one_per_key
-from barcast.sinks.files import find_files
+from barcast.sinks.files import completed_folders
 
-_COMPLETE_FOLDER = re.compile(r"/(changes|base)-(\d+)/_SUCCESS$")
+_FOLDER = re.compile(r"loads-(\d+)-(\d+)")
 _MAX_LISTED_KEYS = 200
 
 
+class _Loads(NamedTuple):
+    """The numbers of the first and last load that one folder holds."""
+
+    first: int
+    last: int
+
+
 @dataclass(frozen=True)
 class UpsertTable:
     """A table with one row per key that takes loads of new and restated rows.
 
     Each load is written to a numbered folder of its own, so it costs only its own size and
     cannot damage what is stored. It counts once Spark has marked it complete. Reading keeps the
-    winning row of each key; every ``max_loads`` loads that result is written as a new base.
-    Folders numbered below the latest base are only history. One writer at a time is assumed.
+    winning row of each key. ``merge_every`` folders of equally many loads are merged into one,
+    so few are read and old rows are seldom rewritten. A folder whose loads lie within another's
+    is only history. One writer at a time is assumed.
 
     ``rank`` is a SQL expression over the columns and ``load_no``, and ``pick`` says whether its
     greatest or least value wins: by default the latest load. ``summed`` columns add up instead.
@@ -36,7 +45,11 @@ class UpsertTable:
     rank: str = "load_no"
     pick: Callable[..., Column] = F.max_by
     summed: Sequence[str] = ()
-    max_loads: int = 32
+    merge_every: int = 16
+
+    def __post_init__(self) -> None:
+        if self.merge_every < 2:
+            raise ValueError("A merge needs at least two folders")
 
     def upsert(self, rows: DataFrame, load_no: int | None = None) -> int:
         """Merge in ``rows``, which hold each key once, and return the number of the load.
@@ -49,14 +62,27 @@ class UpsertTable:
         if load_no < last:
             raise ValueError(f"Load {load_no} comes after load {last} of {self.path}")
         if load_no > last:
-            self._write(rows, "changes", load_no)
-        if len(self._current_folders()) > self.max_loads:
-            self._write(self.read(), "base", load_no)
+            self._write(rows, _Loads(load_no, load_no))
+        self._merge_if_due(load_no)
         return load_no
 
+    def last_load(self) -> int:
+        """The number of the latest complete load, from 0; -1 while the table is new."""
+        return max((loads.last for loads in self._current()), default=-1)
+
+    def winners(self, rows: DataFrame) -> DataFrame:
+        """Reduce rows to one per key by this table's rule."""
+        rank = self.rank if self.rank in rows.columns else F.expr(self.rank)
+        totals = {name: F.sum(name) for name in self.summed}
+        return one_per_key(rows, self.keys, rank, self.pick, **totals)
+
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table now, or as it was after load ``as_of``."""
-        return self._resolve(self._current_folders(as_of), lambda rows: rows)
+        return self._read(self._current(as_of))
+
+    def read_load(self, load_no: int) -> DataFrame:
+        """The rows that one load brought."""
+        return self._read([_Loads(load_no, load_no)])
 
     def read_matching(self, wanted: DataFrame, key: str) -> DataFrame:
         """The rows whose ``key`` column has one of the values that ``wanted`` has there.
@@ -64,57 +90,53 @@ class UpsertTable:
         A few values become a Parquet filter, which skips most of the key-sorted files. More
         than that are joined.
         """
-        folders, values = self._current_folders(), wanted.select(key).distinct()
+        values = wanted.select(key).distinct()
         listed = [row[key] for row in values.head(_MAX_LISTED_KEYS + 1)]
         if len(listed) <= _MAX_LISTED_KEYS:
-            return self._resolve(folders, lambda rows: rows.where(F.col(key).isin(listed)))
-        return self._resolve(folders, lambda rows: rows.join(values, key, "left_semi"))
+            return self._read(self._current(), lambda rows: rows.where(F.col(key).isin(listed)))
+        return self._read(self._current(), lambda rows: rows.join(values, key, "left_semi"))
 
-    def read_load(self, load_no: int) -> DataFrame:
-        """The rows that one load brought."""
-        return self.spark.read.schema(self.schema).parquet(self._folder("changes", load_no))
-
-    def read_touched(self, load_no: int, key: str) -> DataFrame:
-        """``read_matching`` for the values in the latest load, which is number ``load_no``."""
-        load = self.read_load(load_no)
-        return self.read_matching(load, key) if load_no > 0 else load
-
-    def winners(self, rows: DataFrame) -> DataFrame:
-        """Reduce rows to one per key by this table's rule."""
-        totals = {name: F.sum(name) for name in self.summed}
-        return one_per_key(rows, self.keys, F.expr(self.rank), self.pick, **totals)
-
-    def last_load(self) -> int:
-        """The number of the latest complete load, or -1 while the table is new."""
-        return max((number for _, number in self._complete_folders()), default=-1)
-
-    def has_load(self, load_no: int) -> bool:
-        """Whether that load is stored. Loads are numbered from 0 and stored in order."""
-        return load_no <= self.last_load()
+    def read_touched(self, key: str) -> DataFrame:
+        """``read_matching`` for the values of ``key`` in the latest load."""
+        last = self.last_load()
+        return self.read_matching(self.read_load(last), key) if last > 0 else self.read()
 
-    def _resolve(self, folders: list[str], narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        rows = narrow(self.spark.read.schema(f"{self.schema}, load_no bigint").parquet(*folders))
-        return (self.winners(rows) if len(folders) > 1 else rows).select(*self._fields.names)
+    def _read(
+        self, parts: Sequence[_Loads], narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.schema}, load_no bigint")
+        rows = narrow(reader.parquet(*map(self._folder, parts)))
+        return (self.winners(rows) if len(parts) > 1 else rows).select(*self._fields.names)
 
-    def _write(self, rows: DataFrame, kind: str, load_no: int) -> None:
+    def _write(self, rows: DataFrame, loads: _Loads) -> None:
         typed = (f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self._fields)
-        stamped = rows.selectExpr(*typed, f"{load_no}L AS load_no")
+        stamped = rows.selectExpr(*typed, f"{loads.last}L AS load_no")
         writer = stamped.sortWithinPartitions(*self.keys).write.mode("overwrite")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(self._folder(kind, load_no))
-
-    def _current_folders(self, as_of: int | None = None) -> list[str]:
-        """The latest base, if any, and the loads after it."""
-        complete = [(k, n) for k, n in self._complete_folders() if as_of is None or n <= as_of]
-        base = max((number for kind, number in complete if kind == "base"), default=-1)
-        return [self._folder(k, n) for k, n in complete if n > base or (k, n) == ("base", base)]
-
-    def _complete_folders(self) -> list[tuple[str, int]]:
-        matches = map(_COMPLETE_FOLDER.search, find_files(self.spark, f"{self.path}/*/_SUCCESS"))
-        return [(match[1], int(match[2])) for match in matches if match]
-
-    def _folder(self, kind: str, load_no: int) -> str:
-        return f"{self.path}/{kind}-{load_no:08d}"
+        writer.parquet(self._folder(loads))
+
+    def _merge_if_due(self, load_no: int) -> None:
+        n_loads = 1
+        while (load_no + 1) % (n_loads * self.merge_every) == 0:
+            n_loads *= self.merge_every
+        merged = _Loads(load_no + 1 - n_loads, load_no)
+        parts = [loads for loads in self._current() if loads.first >= merged.first]
+        if len(parts) > 1:
+            self._write(self._read(parts), merged)
+
+    def _current(self, as_of: int | None = None) -> list[_Loads]:
+        """The fewest complete folders that together hold every load up to ``as_of``."""
+        matches = map(_FOLDER.fullmatch, completed_folders(self.spark, self.path))
+        complete = [_Loads(int(match[1]), int(match[2])) for match in matches if match]
+        current: list[_Loads] = []
+        for loads in sorted(complete, key=lambda loads: (loads.first, -loads.last)):
+            is_wanted = as_of is None or loads.last <= as_of
+            if is_wanted and (not current or loads.first > current[-1].last):
+                current.append(loads)
+        return current
+
+    def _folder(self, loads: _Loads) -> str:
+        return f"{self.path}/loads-{loads.first:08d}-{loads.last:08d}"
 
     @cached_property
     def _fields(self) -> StructType:

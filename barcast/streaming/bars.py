@@ -75,7 +75,7 @@ class SymbolView(CleanBars):
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         super().merge(batch, batch_id)
-        histories = self.bars.read_touched(batch_id, "ts_code")
+        histories = self.bars.read_touched("ts_code")
         self.view.upsert(self.derive(histories.select(*BAR_KEY, *MEASURES)), batch_id)
 
     def result(self) -> DataFrame:
@@ -142,7 +142,7 @@ class FeedHealth(StreamJob):
         return feed_health(stream)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        if self.days.has_load(batch_id):
+        if self.days.last_load() == batch_id:
             # The state store only advances when a batch is computed, even one that is stored.
             batch.write.format("noop").mode("append").save()
         else:

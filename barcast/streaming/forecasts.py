@@ -29,7 +29,7 @@ class RunningErrors(StreamJob):
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         self.scored.upsert(scored_rows(batch), batch_id)
-        touched = self.scored.read_touched(batch_id, "run_id")
+        touched = self.scored.read_touched("run_id")
         errors = touched.groupBy(*RUN).agg(
             F.count("*").alias("n_rows"), F.max("fold").alias("last_fold"), *contender_errors()
         )

@@ -14,9 +14,10 @@ from barcast.operators.features import FEATURES
 from barcast.plans.backtest import publish_next_close
 from barcast.queries import runs
 from barcast.schema import MEASURES
+from barcast.streaming.bars import FeedHealth
 from tests.brute_force import errors, folds_of, linear
 from tests.odd_rows import export
-from tests.support import day, frame, in_sql, random_walk, tuples
+from tests.support import assert_same_rows, day, frame, in_sql, random_walk, tuples
 
 REPORTS = ("metrics_by_fold", "metrics_summary", "feature_importance", "predictions_last_fold")
 CHARTS = (
@@ -133,6 +134,21 @@ def test_a_run_needs_a_mode_and_symbols(capsys, mode, hint):
     assert hint in capsys.readouterr().err.splitlines()[-1]
 
 
+def test_a_wrong_table_ends_with_one_line_that_says_why(spark, odd_tables, tmp_path, capsys):
+    with pytest.raises(SystemExit, match="1"):
+        main(["backtest", "--input", f"{odd_tables}/watchlist.parquet", "--output", str(tmp_path)])
+    assert capsys.readouterr().err.startswith("barcast: The input lacks required columns")
+
+
+def test_query_and_stream_commands_store_their_results(spark, odd_tables, tmp_path):
+    main(["query", "trading_halts", "--tables", odd_tables, "--output", str(tmp_path)])
+    main(["stream", "feed-health", "--tables", odd_tables, "--output", str(tmp_path)])
+    halts = spark.read.parquet(f"{tmp_path}/trading_halts")
+    assert_same_rows(halts, in_sql("trading_halts", odd_tables))
+    health = FeedHealth(spark, str(tmp_path)).result()
+    assert_same_rows(health, in_sql("stream_feed_health", odd_tables))
+
+
 def test_publishing_replaces_the_same_day_and_keeps_earlier_ones(spark, tmp_path):
     bars = random_walk("A", 281, seed=1)
     for history in (bars[:-1], bars, bars):

@@ -49,18 +49,20 @@ def test_a_new_snapshot_replaces_only_its_own_symbol(spark, tmp_path):
     assert read_snapshots(spark, str(tmp_path)).where("ts_code = 'B'").count() == 3
 
 
-def test_later_loads_win_and_history_stays_readable_across_compaction(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), PAIRS, ["key"], max_loads=2)
-    for load in ([(1, "a"), (2, "b")], [(2, None)], [(3, "c")], [(1, "d")]):
+def test_later_loads_win_and_history_stays_readable_across_merges(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), PAIRS, ["key"], merge_every=2)
+    for load in ([(1, "a"), (2, "b")], [(2, None)], [(3, "c")], [(1, "d")], [(3, "e")]):
         table.upsert(frame(spark, load, PAIRS))
-    assert tuples(table.read()) == [(1, "d"), (2, None), (3, "c")]
-    assert tuples(table.read(as_of=1)) == [(1, "a"), (2, None)]
-    assert not any("changes-00000000" in path for path in table.read().inputFiles())
+    assert tuples(table.read()) == [(1, "d"), (2, None), (3, "e")]
+    assert tuples(table.read(as_of=2)) == [(1, "a"), (2, None), (3, "c")]
+    folders = {path.split("/")[-2] for path in table.read().inputFiles()}
+    assert folders == {"loads-00000000-00000003", "loads-00000004-00000004"}
 
 
 def test_a_failed_load_leaves_no_trace_and_a_replayed_one_counts_once(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), "key int, n bigint", ["key"], summed=["n"])
-    one = frame(spark, [(1, 1)], table.schema)
+    counts = "key int, n bigint"
+    table = UpsertTable(spark, str(tmp_path), counts, ["key"], summed=["n"], merge_every=2)
+    one = frame(spark, [(1, 1)], counts)
     table.upsert(one, 0)
     with pytest.raises(PySparkException):
         table.upsert(one.withColumn("n", F.raise_error("stopped")), 1)
