@@ -126,9 +126,14 @@ def _parser() -> argparse.ArgumentParser:
     backtest.add_argument("--input", required=True, help="a Parquet table of bars")
     _add_backtest_options(backtest)
 
-    query = commands.add_parser("query", help="run one ready-made query on a folder of tables")
+    query = commands.add_parser(
+        "query",
+        help="run one ready-made query on a folder of tables",
+        epilog="\n".join(f"{name}\n    {job.__doc__}" for name, job in sorted(QUERIES.items())),
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
     query.set_defaults(command=_query)
-    query.add_argument("name", choices=sorted(QUERIES), metavar="NAME", help="%(choices)s")
+    query.add_argument("name", choices=sorted(QUERIES), metavar="NAME", help="listed below")
     query.add_argument("--tables", required=True)
     query.add_argument("--output", help="store the result under this folder")
 

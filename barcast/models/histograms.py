@@ -88,9 +88,12 @@ class BinnedTrees:
         nodes = self._route(tree, quantiles, rows)
         terms = (draws[rows] * (labels[rows] - self.values[tree][nodes] + 1j)).astype(np.complex64)
         sums = np.zeros((len(quantiles), self.values.shape[1] * BINS), np.complex64)
+        bins = quantiles.take(rows, axis=1, mode="clip")
+        bins += self.offsets[tree, :, None]
+        bins //= _MERGED
         first_cells = nodes * BINS
-        for feature_sums, column, offset in zip(sums, quantiles, self.offsets[tree]):
-            np.add.at(feature_sums, first_cells + (column.take(rows) + offset) // _MERGED, terms)
+        for feature_sums, feature_bins in zip(sums, bins):
+            np.add.at(feature_sums, first_cells + feature_bins, terms)
         return sums
 
     def best_splits(self, tree: int, sums: np.ndarray, min_leaf_rows: int) -> dict[str, np.ndarray]:

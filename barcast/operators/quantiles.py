@@ -28,7 +28,7 @@ def estimate_quantiles(
 
 
 def exact_median(rows: DataFrame, key: str, value: str) -> DataFrame:
-    """The exact ``median`` of each group's non-null values, in two passes over ``rows``.
+    """The exact ``median`` of a few groups of any size, in two passes over their non-null values.
 
     Spark's own median gathers a whole group in one task. Here a sketch first brackets the
     middle. Values outside the bracket are moved onto its edges, which changes no middle value,
@@ -41,7 +41,9 @@ def exact_median(rows: DataFrame, key: str, value: str) -> DataFrame:
         F.percentile_approx(value, [0.5 - margin, 0.5 + margin], _BRACKET_ACCURACY).alias("_edges"),
     )
     clamped = F.least(F.greatest(value, F.get("_edges", 0)), F.get("_edges", 1))
-    counts = values.join(brackets, key).groupBy(key, "_size", clamped.alias(value)).count()
+    # A row per group is broadcast; joining on the key would gather each group in one task.
+    bracketed = values.join(F.broadcast(brackets), key)
+    counts = bracketed.groupBy(key, "_size", clamped.alias(value)).count()
     ranked = counts.withColumn("_rank", F.sum("count").over(Window.partitionBy(key).orderBy(value)))
     lower = F.min(F.when(F.expr("2 * _rank >= _size"), F.col(value)))
     upper = F.min(F.when(F.expr("2 * _rank > _size"), F.col(value)))

@@ -1,31 +1,45 @@
 """Every query against its SQL statement, and on input without rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from barcast.plans.backtest import NoFoldError
 from barcast.queries import plain_sql
 from barcast.queries.catalog import QUERIES
-from tests.support import assert_same_rows, in_sql, sample_tables
+from tests.support import assert_same_rows, in_sql
 
+WITHOUT_ROWS = sorted(QUERIES.keys() - {"walk_forward_backtest", "approx_feature_profile"})
 
-@pytest.mark.parametrize("name", plain_sql.names())
-def test_query_equals_its_sql_on_sample_tables(spark, name):
-    tables = sample_tables("sf0.001")
-    assert_same_rows(QUERIES[name](spark, tables), in_sql(name, tables))
+
+def started(spark, tables, names):
+    """Run queries side by side, since one alone leaves most cores idle on such small tables."""
+    with ThreadPoolExecutor(4) as pool:
+        yield {n: pool.submit(lambda n=n: QUERIES[n](spark, tables).toArrow()) for n in names}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="module")
+def results(spark, tables):
+    yield from started(spark, tables, plain_sql.names())
+
+
+@pytest.fixture(scope="module")
+def empty_results(spark, empty_tables):
+    yield from started(spark, empty_tables, WITHOUT_ROWS)
 
 
 @pytest.mark.parametrize("name", plain_sql.names())
-def test_query_equals_its_sql_on_odd_rows(spark, odd_tables, name):
-    expected = in_sql(name, odd_tables)
-    assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, odd_tables), expected)
+def test_query_equals_its_sql(tables, odd_tables, results, name):
+    expected = in_sql(name, tables)
+    assert_same_rows(results[name].result(), expected)
+    if tables == odd_tables:
+        assert expected.num_rows > 0, "the odd rows do not reach this query"
 
 
-@pytest.mark.parametrize(
-    "name", sorted(QUERIES.keys() - {"walk_forward_backtest", "approx_feature_profile"})
-)
-def test_no_input_gives_no_rows(spark, empty_tables, name):
-    assert QUERIES[name](spark, empty_tables).collect() == []
+@pytest.mark.parametrize("name", WITHOUT_ROWS)
+def test_no_input_gives_no_rows(empty_results, name):
+    assert empty_results[name].result().num_rows == 0
 
 
 def test_profile_lists_every_feature_even_without_rows(spark, empty_tables):
