@@ -9,6 +9,7 @@ from barcast.functions.numeric import ColumnOrName, as_column, ratio, within_uni
 METRICS = ("rmse", "mae", "mape")
 
 _TIE_TOLERANCE = 1e-9
+_NOISE = 1e-12
 
 
 @memoized
@@ -58,7 +59,11 @@ def pearson(left: ColumnOrName, right: ColumnOrName) -> Column:
     return within_unit(ratio(F.regr_sxy(left, right), scale))
 
 
-def standard_score(value: ColumnOrName, group: WindowSpec) -> Column:
-    """How many standard deviations a value lies above its group's mean; null if that is 0."""
-    distance = as_column(value) - F.avg(value).over(group)
-    return F.try_divide(distance, F.stddev_pop(value).over(group))
+@memoized
+def standard_score(value: ColumnOrName, mean: ColumnOrName, deviation: ColumnOrName) -> Column:
+    """How many deviations a value lies above the mean; null if they are floating-point noise.
+
+    A moving average of a repeating pattern is constant, but its sums may differ in the last bit.
+    """
+    varies = as_column(deviation) > F.abs(mean) * _NOISE
+    return F.when(varies, F.try_divide(as_column(value) - as_column(mean), deviation))

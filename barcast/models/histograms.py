@@ -73,17 +73,20 @@ class BinnedTrees:
         leaves = (row[self._route(tree, quantiles, rows)] for tree, row in enumerate(self.values))
         return sum(leaves) / len(self.values)
 
+    def draws(self, tree: int, block: int, n_rows: int) -> np.ndarray:
+        """How often a tree's sample holds each row of a block; the same in every task and retry."""
+        random = np.random.default_rng([self.seed, tree, block])
+        return _DRAWS.take(random.integers(len(_DRAWS), size=n_rows, dtype=np.uint16))
+
     def histogram(
         self, tree: int, block: int, quantiles: np.ndarray, labels: np.ndarray
     ) -> np.ndarray:
         """Sums over a tree's sample of one block of rows, per feature, node and bin.
 
         The real part sums residuals and the imaginary part draws: one number for both halves
-        the scattered writes that dominate the cost. The sample depends only on the seed, the
-        tree and the block, so a retried task draws it again.
+        the scattered writes that dominate the cost.
         """
-        random = np.random.default_rng([self.seed, tree, block])
-        draws = _DRAWS.take(random.integers(len(_DRAWS), size=len(labels), dtype=np.uint16))
+        draws = self.draws(tree, block, len(labels))
         rows = np.flatnonzero(draws > 0)
         nodes = self._route(tree, quantiles, rows)
         terms = (draws[rows] * (labels[rows] - self.values[tree][nodes] + 1j)).astype(np.complex64)
@@ -99,10 +102,10 @@ class BinnedTrees:
     def best_splits(self, tree: int, sums: np.ndarray, min_leaf_rows: int) -> dict[str, np.ndarray]:
         """From a tree's whole ``histogram``, the split of each node that lowers the error most."""
         left = sums.reshape(len(self.edges), -1, BINS).cumsum(axis=2)
-        total, nodes = left[0, :, -1], np.arange(left.shape[1])
-        node_rows = np.maximum(total.imag, 1)[:, None]
-        left_rows, right_rows = left.imag, node_rows - left.imag
-        excess = left.real - left_rows * (total.real[:, None] / node_rows)
+        totals, nodes = left[:, :, -1:], np.arange(left.shape[1])
+        node_rows = np.maximum(totals.imag, 1)
+        left_rows, right_rows = left.imag, totals.imag - left.imag
+        excess = left.real - left_rows * (totals.real / node_rows)
         gains = excess**2 * node_rows / np.maximum(left_rows * right_rows, 1)
         gains *= np.minimum(left_rows, right_rows) >= min_leaf_rows
 
@@ -112,6 +115,7 @@ class BinnedTrees:
         gain = gains[feature, nodes, last_bin]
         last_quantile = (last_bin + 1) * _MERGED - 1 - self.offsets[tree, feature]
         cut = np.where(gain > 0, last_quantile, _NO_CUT)
+        total = totals[feature, nodes, 0]
         below = np.where(gain > 0, left[feature, nodes, last_bin], total)
         children = np.column_stack([below, total - below]).ravel()
         shifts = children.real / np.maximum(children.imag, 1)

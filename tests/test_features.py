@@ -122,7 +122,10 @@ def test_a_null_in_an_extra_feature_makes_its_row_incomplete(spark):
     assert [vector[43] for vector in column(matrix, "features")] == [20, 22]
 
 
-@pytest.mark.parametrize(("values", "expected"), [([1, 2, 4], 1), ([0.1] * 3, None), ([5], None)])
+@pytest.mark.parametrize(
+    ("values", "expected"),
+    [([1, 2, 4], 1), ([0.1] * 3, None), ([0.3, 0.1 + 0.2], None), ([5], None)],
+)
 def test_correlation_skips_absent_columns_and_is_null_without_variation(spark, values, expected):
     matrix = feature_correlation(closes(spark, values))
     assert tuples(matrix) == [("A", "close", "close", len(values), approx(expected))]
