@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 # Standard quoting, and no trimming: a symbol with a trailing space is another symbol.
-_CSV_DIALECT = {
+CSV_DIALECT = {
     "header": True,
     "escape": '"',
     "lineSep": "\n",
@@ -12,40 +12,57 @@ _CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# How the names begin that a finished or interrupted write leaves in its folder.
+_WRITTEN_NAMES = (
+    "part-",
+    ".part-",
+    "file=",
+    "_SUCCESS",
+    "._SUCCESS",
+    "_temporary",
+    "__magic",
+    ".spark-staging",
+)
+
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write Parquet. What is returned no longer depends on the lineage of ``rows``."""
-    rows.write.mode("overwrite").parquet(path)
+    replacing(rows, path).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def write_json(rows: DataFrame, path: str) -> DataFrame:
     """Write one UTF-8 JSON document per line, null fields included."""
-    rows.write.mode("overwrite").json(path, encoding="UTF-8", ignoreNullFields=False)
+    replacing(rows, path).json(path, encoding="UTF-8", ignoreNullFields=False)
     return rows.sparkSession.read.schema(rows.schema).json(path, mode="FAILFAST")
 
 
 def write_csv(rows: DataFrame, path: str) -> DataFrame:
     """Write CSV with a header, ISO dates, all digits and empty fields for nulls."""
-    csv_writer(rows).save(path)
+    replacing(rows, path).csv(path, **CSV_DIALECT)
     return read_csv(rows.sparkSession, path, rows.schema)
 
 
-def csv_writer(rows: DataFrame) -> DataFrameWriter:
-    """A replacing writer in the dialect that ``read_csv`` reads."""
-    return rows.write.format("csv").mode("overwrite").options(**_CSV_DIALECT)
-
-
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read written CSV back with typed columns. A header that differs from ``schema`` fails."""
-    reader = spark.read.schema(schema).options(**_CSV_DIALECT)
+    reader = spark.read.schema(schema).options(**CSV_DIALECT)
     rows = reader.csv(path, multiLine=True, enforceSchema=False, mode="FAILFAST")
     # CSV cannot tell empty text from null, and a symbol is never null.
     return rows.fillna({"ts_code": ""}) if "ts_code" in rows.columns else rows
 
 
-def completed_folders(spark: SparkSession, parent: str) -> list[str]:
-    """The names of the folders in ``parent`` that Spark finished writing, on any file system."""
-    markers = spark._jvm.org.apache.hadoop.fs.Path(f"{parent}/*/_SUCCESS")
-    file_system = markers.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    return [found.getPath().getParent().getName() for found in file_system.globStatus(markers)]
+def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces Spark's earlier output at ``path``. Any other folder is refused."""
+    spark = rows.sparkSession
+    if not find(spark, f"{path}/_SUCCESS"):
+        for found in find(spark, f"{path}/*"):
+            if not found.rsplit("/", 1)[1].startswith(_WRITTEN_NAMES):
+                raise ValueError(f"Writing {path} would delete {found}, which is no earlier output")
+    return rows.write.mode("overwrite")
+
+
+def find(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob, on any file system that Spark can read."""
+    glob = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    file_system = glob.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return [found.getPath().toString() for found in file_system.globStatus(glob) or []]

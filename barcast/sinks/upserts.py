@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barcast.operators.cleaning import one_per_key
-from barcast.sinks.files import completed_folders
+from barcast.sinks.files import find
 
-_FOLDER = re.compile(r"loads-(\d+)-(\d+)")
+_MARKER = re.compile(r"/loads-(\d+)-(\d+)/_SUCCESS$")
 _MAX_LISTED_KEYS = 200
 
 
@@ -126,7 +126,7 @@ class UpsertTable:
 
     def _current(self, as_of: int | None = None) -> list[_Loads]:
         """The fewest complete folders that together hold every load up to ``as_of``."""
-        matches = map(_FOLDER.fullmatch, completed_folders(self.spark, self.path))
+        matches = map(_MARKER.search, find(self.spark, f"{self.path}/*/_SUCCESS"))
         complete = [_Loads(int(match[1]), int(match[2])) for match in matches if match]
         current: list[_Loads] = []
         for loads in sorted(complete, key=lambda loads: (loads.first, -loads.last)):

@@ -29,6 +29,17 @@ def test_text_dates_and_digits_survive_a_round_trip(spark, tmp_path, write):
     assert tuples(write(table, f"{tmp_path}/report")) == tuples(table)
 
 
+def test_an_interrupted_output_is_replaced_but_a_foreign_folder_is_not(spark, tmp_path):
+    bars = closes(spark, [1, 2])
+    for name in ("stopped/_temporary/0", "stopped/part-00007.csv", "mine/prices.csv"):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text("left here")
+    assert tuples(write_csv(bars, f"{tmp_path}/stopped")) == tuples(bars)
+    with pytest.raises(ValueError, match="would delete .*prices.csv"):
+        write_csv(bars, f"{tmp_path}/mine")
+    assert (tmp_path / "mine/prices.csv").exists()
+
+
 def test_every_symbol_gets_one_file_that_reads_back_exactly(spark, odd_tables, tmp_path):
     bars = inputs.bars(spark, odd_tables)
     write_snapshots(bars, str(tmp_path))
