@@ -1,3 +1,28 @@
 """Clean daily market bars, derive features and backtest next-close forecasts with Spark."""
 
+from barcast.models.forest import RandomForest
+from barcast.models.per_series import forecast_folds
+from barcast.operators.cleaning import normalize_bars
+from barcast.operators.design import complete_rows
+from barcast.operators.features import with_features
+from barcast.operators.folds import WalkForward, assign_folds
+from barcast.operators.scoring import fold_metrics
+from barcast.plans.feature_store import FeatureStore
+from barcast.plans.forecast_run import ForecastRun
+from barcast.plans.ingest import BarStore
+
 __version__ = "0.1.0"
+
+__all__ = [
+    "BarStore",
+    "FeatureStore",
+    "ForecastRun",
+    "RandomForest",
+    "WalkForward",
+    "assign_folds",
+    "complete_rows",
+    "fold_metrics",
+    "forecast_folds",
+    "normalize_bars",
+    "with_features",
+]

@@ -94,8 +94,14 @@ def _model_settings(options: argparse.Namespace) -> tuple[WalkForward, RandomFor
 
 
 def _conflict(options: argparse.Namespace) -> str | None:
+    """What is wrong with a run's options, so that none of them is silently ignored."""
+    scope = (options.start_date, options.end_date, options.index_code)
+    is_scoped = scope != (DEFAULT_START, DEFAULT_END, None)
     if options.mode == "csv":
-        return "csv mode takes at most one symbol" if len(options.symbols) > 1 else None
+        is_clear = not (is_scoped or options.watchlist or len(options.symbols) > 1)
+        return None if is_clear else "csv mode takes no dates, index, watchlist or second symbol"
+    if options.watchlist and is_scoped:
+        return "a watchlist brings its own dates and indexes"
     if not options.symbols and not options.watchlist:
         return f"{options.mode} mode needs --symbols or --watchlist"
     if options.mode == "stored" and options.index_code and not options.index_bars:

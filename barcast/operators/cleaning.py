@@ -75,6 +75,11 @@ def normalize_bars(
     return one_per_key(dated_bars(raw, strict), BAR_KEY, rank)
 
 
+def plain_bars(raw: DataFrame) -> DataFrame:
+    """``normalize_bars`` with just the symbol, the date and the measures."""
+    return normalize_bars(raw).select(*BAR_KEY, *MEASURES)
+
+
 def duplicate_bars(raw: DataFrame) -> DataFrame:
     """Bars stored more than once: their copies, distinct versions, winner and range of closes."""
     versions = (

@@ -31,8 +31,8 @@ def has_features(rows: DataFrame) -> Column:
 
     A window that an absurd price made overflow counts as missing, so that no model meets it.
     """
-    finite = " AND ".join(f"abs({name}) < double('Infinity')" for name in _DECIDING)
-    present = F.expr(f"({finite}) IS TRUE")
+    all_finite = " AND ".join(f"abs({name}) < double('Infinity')" for name in _DECIDING)
+    present = F.expr(f"({all_finite}) IS TRUE")
     if EXTRA_VALUES in rows.columns:
         return present & F.forall(EXTRA_VALUES, F.isnotnull)
     return present

@@ -2,24 +2,23 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barcast.operators.cleaning import normalize_bars
+from barcast.operators.cleaning import plain_bars
 from barcast.operators.design import complete_rows
 from barcast.operators.features import with_features, with_window_features
 from barcast.operators.market_index import with_index_feature
 from barcast.operators.scoring import scored_rows
 from barcast.operators.watchlist import typed_watchlist, without_ranges
-from barcast.schema import BAR_KEY, MEASURES
 from barcast.sources.tables import read_table
 
 
 def bars(spark: SparkSession, tables: str) -> DataFrame:
     """The normalized stock bars."""
-    return normalize_bars(read_table(spark, tables, "daily_bars")).select(*BAR_KEY, *MEASURES)
+    return plain_bars(read_table(spark, tables, "daily_bars"))
 
 
 def index_bars(spark: SparkSession, tables: str) -> DataFrame:
     """The normalized index bars."""
-    return normalize_bars(read_table(spark, tables, "index_bars")).select(*BAR_KEY, *MEASURES)
+    return plain_bars(read_table(spark, tables, "index_bars"))
 
 
 def watched(spark: SparkSession, tables: str) -> DataFrame:

@@ -127,10 +127,19 @@ def test_backtest_command_writes_the_four_reports(spark, odd_tables, tmp_path):
     assert [len(report(tmp_path, name)) for name in REPORTS] == [3, 6, 86, 126]
 
 
-@pytest.mark.parametrize(("mode", "hint"), [([], "--mode"), (["--mode", "api"], "needs --symbols")])
-def test_a_run_needs_a_mode_and_symbols(capsys, mode, hint):
+@pytest.mark.parametrize(
+    ("options", "hint"),
+    [
+        ("", "--mode"),
+        ("--mode api", "needs --symbols"),
+        ("--mode csv --start-date 20240101", "takes no dates"),
+        ("--mode api --watchlist list --index-code IDX", "its own dates and indexes"),
+        ("--mode stored --symbols A --index-code IDX", "needs --index-bars"),
+    ],
+)
+def test_missing_or_conflicting_options_are_named(capsys, options, hint):
     with pytest.raises(SystemExit):
-        main(["run", "--input", "in", "--output", "out", *mode])
+        main(["run", "--input", "in", "--output", "out", *options.split()])
     assert hint in capsys.readouterr().err.splitlines()[-1]
 
 
