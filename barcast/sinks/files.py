@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from barcast.storage import Storage, literal
+
 # Standard quoting, and no trimming: a symbol with a trailing space is another symbol.
 CSV_DIALECT = {
     "header": True,
@@ -28,13 +30,13 @@ _WRITTEN_NAMES = (
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write Parquet. What is returned no longer depends on the lineage of ``rows``."""
     replacing(rows, path).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal(path))
 
 
 def write_json(rows: DataFrame, path: str) -> DataFrame:
     """Write one UTF-8 JSON document per line, null fields included."""
     replacing(rows, path).json(path, encoding="UTF-8", ignoreNullFields=False)
-    return rows.sparkSession.read.schema(rows.schema).json(path, mode="FAILFAST")
+    return rows.sparkSession.read.schema(rows.schema).json(literal(path), mode="FAILFAST")
 
 
 def write_csv(rows: DataFrame, path: str) -> DataFrame:
@@ -46,23 +48,16 @@ def write_csv(rows: DataFrame, path: str) -> DataFrame:
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read written CSV back with typed columns. A header that differs from ``schema`` fails."""
     reader = spark.read.schema(schema).options(**CSV_DIALECT)
-    rows = reader.csv(path, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    rows = reader.csv(literal(path), multiLine=True, enforceSchema=False, mode="FAILFAST")
     # CSV cannot tell empty text from null, and a symbol is never null.
     return rows.fillna({"ts_code": ""}) if "ts_code" in rows.columns else rows
 
 
 def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
     """A writer that replaces Spark's earlier output at ``path``. Any other folder is refused."""
-    spark = rows.sparkSession
-    if not find(spark, f"{path}/_SUCCESS"):
-        for found in find(spark, f"{path}/*"):
-            if not found.rsplit("/", 1)[1].startswith(_WRITTEN_NAMES):
-                raise ValueError(f"Writing {path} would delete {found}, which is no earlier output")
+    storage = Storage(rows.sparkSession, path)
+    if not storage.exists(f"{path}/_SUCCESS"):
+        for found in storage.glob(f"{literal(path)}/*"):
+            if not found.name.startswith(_WRITTEN_NAMES):
+                raise ValueError(f"Writing {path} would delete the unrelated {found.path}")
     return rows.write.mode("overwrite")
-
-
-def find(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob, on any file system that Spark can read."""
-    glob = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    file_system = glob.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    return [found.getPath().toString() for found in file_system.globStatus(glob) or []]

@@ -1,6 +1,5 @@
 """Keyed upserts on plain Parquet, for clusters without a transactional table format."""
 
-import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -11,10 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barcast.operators.cleaning import one_per_key
-from barcast.sinks.files import find
+from barcast.operators.narrowing import matching
+from barcast.storage import Storage, literal
 
-_MARKER = re.compile(r"/loads-(\d+)-(\d+)/_SUCCESS$")
-_MAX_LISTED_KEYS = 200
+_MAX_LOADS = 10**9
+
+Narrowing = Callable[[DataFrame], DataFrame]
 
 
 class _Loads(NamedTuple):
@@ -31,11 +32,12 @@ class UpsertTable:
     Each load is written to a numbered folder of its own, so it costs only its own size and
     cannot damage what is stored. It counts once Spark has marked it complete. Reading keeps the
     winning row of each key. ``merge_every`` folders of equally many loads are merged into one,
-    so few are read and old rows are seldom rewritten. A folder whose loads lie within another's
-    is only history. One writer at a time is assumed.
+    so few are read and old rows are seldom rewritten. That number must stay the same for a table.
+    A folder whose loads lie within another's is only history. One writer at a time is assumed.
 
     ``rank`` is a SQL expression over the columns and ``load_no``, and ``pick`` says whether its
     greatest or least value wins: by default the latest load. ``summed`` columns add up instead.
+    Files are sorted by the SQL expressions ``clustered_by`` and then by key, for filters to skip.
     """
 
     spark: SparkSession
@@ -45,6 +47,7 @@ class UpsertTable:
     rank: str = "load_no"
     pick: Callable[..., Column] = F.max_by
     summed: Sequence[str] = ()
+    clustered_by: Sequence[str] = ()
     merge_every: int = 16
 
     def __post_init__(self) -> None:
@@ -55,11 +58,11 @@ class UpsertTable:
         """Merge in ``rows``, which hold each key once, and return the number of the load.
 
         A stream passes its batch id, so that a replay of its last batch is recognized and
-        skipped. An earlier id means that the stream lost its checkpoint, and fails.
+        skipped. Any other id but the next means that checkpoint and table have parted, and fails.
         """
         last = self.last_load()
         load_no = last + 1 if load_no is None else load_no
-        if load_no < last:
+        if load_no not in (last, last + 1):
             raise ValueError(f"Load {load_no} comes after load {last} of {self.path}")
         if load_no > last:
             self._write(rows, _Loads(load_no, load_no))
@@ -76,64 +79,70 @@ class UpsertTable:
         totals = {name: F.sum(name) for name in self.summed}
         return one_per_key(rows, self.keys, rank, self.pick, **totals)
 
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """The table now, or as it was after load ``as_of``."""
-        return self._read(self._current(as_of))
+    def read(self, as_of: int | None = None, narrow: Narrowing | None = None) -> DataFrame:
+        """The table now, or as it was after load ``as_of``.
+
+        ``narrow`` selects rows by their keys, before the versions of each key are compared.
+        """
+        return self._read(self._current(as_of), narrow)
 
     def read_load(self, load_no: int) -> DataFrame:
         """The rows that one load brought."""
         return self._read([_Loads(load_no, load_no)])
 
     def read_matching(self, wanted: DataFrame, key: str) -> DataFrame:
-        """The rows whose ``key`` column has one of the values that ``wanted`` has there.
-
-        A few values become a Parquet filter, which skips most of the key-sorted files. More
-        than that are joined.
-        """
-        values = wanted.select(key).distinct()
-        listed = [row[key] for row in values.head(_MAX_LISTED_KEYS + 1)]
-        if len(listed) <= _MAX_LISTED_KEYS:
-            return self._read(self._current(), lambda rows: rows.where(F.col(key).isin(listed)))
-        return self._read(self._current(), lambda rows: rows.join(values, key, "left_semi"))
+        """The rows whose ``key`` column has one of the values that ``wanted`` has there."""
+        return self.read(narrow=lambda rows: matching(rows, wanted, key))
 
     def read_touched(self, key: str) -> DataFrame:
         """``read_matching`` for the values of ``key`` in the latest load."""
         last = self.last_load()
         return self.read_matching(self.read_load(last), key) if last > 0 else self.read()
 
-    def _read(
-        self, parts: Sequence[_Loads], narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    ) -> DataFrame:
+    def _read(self, parts: Sequence[_Loads], narrow: Narrowing | None = None) -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema}, load_no bigint")
-        rows = narrow(reader.parquet(*map(self._folder, parts)))
+        rows = reader.parquet(*(literal(self._folder(loads)) for loads in parts))
+        rows = narrow(rows) if narrow else rows
         return (self.winners(rows) if len(parts) > 1 else rows).select(*self._fields.names)
 
     def _write(self, rows: DataFrame, loads: _Loads) -> None:
         typed = (f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self._fields)
         stamped = rows.selectExpr(*typed, f"{loads.last}L AS load_no")
-        writer = stamped.sortWithinPartitions(*self.keys).write.mode("overwrite")
+        order = (*map(F.expr, self.clustered_by), *self.keys)
+        writer = stamped.sortWithinPartitions(*order).write.mode("overwrite")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(self._folder(loads))
 
     def _merge_if_due(self, load_no: int) -> None:
-        n_loads = 1
-        while (load_no + 1) % (n_loads * self.merge_every) == 0:
-            n_loads *= self.merge_every
-        merged = _Loads(load_no + 1 - n_loads, load_no)
+        merged = _Loads(load_no + 1 - self._sizes_at(load_no + 1)[0], load_no)
         parts = [loads for loads in self._current() if loads.first >= merged.first]
         if len(parts) > 1:
             self._write(self._read(parts), merged)
 
     def _current(self, as_of: int | None = None) -> list[_Loads]:
-        """The fewest complete folders that together hold every load up to ``as_of``."""
-        matches = map(_MARKER.search, find(self.spark, f"{self.path}/*/_SUCCESS"))
-        complete = [_Loads(int(match[1]), int(match[2])) for match in matches if match]
-        current: list[_Loads] = []
-        for loads in sorted(complete, key=lambda loads: (loads.first, -loads.last)):
-            is_wanted = as_of is None or loads.last <= as_of
-            if is_wanted and (not current or loads.first > current[-1].last):
-                current.append(loads)
-        return current
+        """The fewest complete folders that together hold every load up to ``as_of``.
+
+        Their names follow from the load numbers, so the table's past is never listed.
+        """
+        current, first = [], 0
+        while True:
+            possible = (_Loads(first, first + size - 1) for size in self._sizes_at(first))
+            wanted = (loads for loads in possible if as_of is None or loads.last <= as_of)
+            found = next(filter(self._is_complete, wanted), None)
+            if found is None:
+                return current
+            current.append(found)
+            first = found.last + 1
+
+    def _sizes_at(self, boundary: int) -> list[int]:
+        """How many loads a folder that begins or ends at this load can hold, most first."""
+        sizes = [1]
+        while sizes[0] < _MAX_LOADS and boundary % (sizes[0] * self.merge_every) == 0:
+            sizes.insert(0, sizes[0] * self.merge_every)
+        return sizes
+
+    def _is_complete(self, loads: _Loads) -> bool:
+        return self._storage.exists(f"{self._folder(loads)}/_SUCCESS")
 
     def _folder(self, loads: _Loads) -> str:
         return f"{self.path}/loads-{loads.first:08d}-{loads.last:08d}"
@@ -141,3 +150,7 @@ class UpsertTable:
     @cached_property
     def _fields(self) -> StructType:
         return StructType.fromDDL(self.schema)
+
+    @cached_property
+    def _storage(self) -> Storage:
+        return Storage(self.spark, self.path)

@@ -4,10 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.schema import MEASURES, doubles
+from barcast.storage import literal
 
 # A backlog is worked off in batches of this size, so that a stop loses little work.
 BATCH_BYTES = 256 * 2**30
 
+# By default Spark skips a file that is dated a week before the newest one, as a backfill may be.
+_ANY_FILE_AGE = "3650000d"
+
 _RAW_BARS = (
     f"bar_id bigint, ts_code string, trade_date string, {doubles(MEASURES)}, "
     "fetched_at timestamp_ntz"
@@ -38,7 +42,7 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet``, which may be one file or a folder of them."""
-    return read_parquet(spark, f"{folder}/{name}.parquet")
+    return read_parquet(spark, f"{literal(folder)}/{name}.parquet")
 
 
 def stream_table(
@@ -48,8 +52,8 @@ def stream_table(
 
     The braces make the path a glob, which the source accepts for a single file too.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(f"{folder}/{{{name}.parquet}}")
+    reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_FILE_AGE)
+    return reader.schema(SCHEMAS[name]).parquet(f"{literal(folder)}/{{{name}.parquet}}")
 
 
 def with_utc_timestamps(rows: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Streams fed in shuffled batches, stopped in mid-batch and restarted."""
 
+import os
+import time
 from pathlib import Path
 
 import numpy as np
@@ -36,7 +38,7 @@ def stopping_in_batch(job, stop_id):
         (ExportIngest, "stream_import_csv_files", 8),
     ],
 )
-def test_order_batching_and_restarts_do_not_matter(
+def test_order_batching_restarts_and_file_dates_do_not_matter(
     spark, odd_tables, tmp_path, job, query, n_rejected
 ):
     rows = pq.read_table(Path(odd_tables, f"{job.source}.parquet"))
@@ -50,6 +52,8 @@ def test_order_batching_and_restarts_do_not_matter(
     with pytest.raises(StreamingQueryException, match="stopped after writing"):
         stopping_in_batch(job, 1)(spark, folder).catch_up(stream)
     pq.write_table(rows.take(arrivals[2]), landing / "2.parquet")
+    # A backfill that is moved in keeps the date on which it was written.
+    os.utime(landing / "2.parquet", (time.time() - 365 * 86_400,) * 2)
     restarted = job(spark, folder)
 
     assert_same_rows(restarted.catch_up(stream), in_sql(query, odd_tables))
