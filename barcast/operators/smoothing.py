@@ -16,30 +16,41 @@ from barcast.schema import SYMBOL
 
 
 def with_macd(
-    bars: DataFrame, keys: Sequence[str] = SYMBOL, fast: int = 12, slow: int = 26, signal: int = 9
+    bars: DataFrame,
+    keys: Sequence[str] = SYMBOL,
+    fast: int = 12,
+    slow: int = 26,
+    signal: int = 9,
+    resume: bool = False,
 ) -> DataFrame:
     """Add ``ema_<fast>``, ``ema_<slow>``, ``macd``, ``macd_signal`` and ``macd_hist``.
 
     With ``a = 2 / (span + 1)``, an average starts at the first input and repeats its value on
     a null input. An input ``x`` that comes ``n`` bars after the last one moves it from ``e``
     to ``(q * e + a * x) / (q + a)``, where ``q = (1 - a) ** n``.
+
+    With ``resume``, the bars have the three averages already, and each continues from its value
+    on a series' first bar unless that is null. Such a bar must have a close.
     """
     names = (f"ema_{fast}", f"ema_{slow}", "macd", "macd_signal", "macd_hist")
-
-    def average(values: pd.Series, span: int) -> pd.Series:
-        return values.ewm(span=span, adjust=False).mean()
+    kept = bars.drop(*names).schema
 
     def add_lines(history: pa.Table) -> pa.Table:
+        def average(values: pd.Series, span: int, name: str) -> pd.Series:
+            if resume and history[name][0].is_valid:
+                values = values.mask(values.index == 0, history[name][0].as_py())
+            return values.ewm(span=span, adjust=False).mean()
+
         history = history.sort_by("trade_date")
         close = history["close"].to_pandas()
-        fast_average, slow_average = average(close, fast), average(close, slow)
+        fast_average, slow_average = average(close, fast, names[0]), average(close, slow, names[1])
         line = fast_average - slow_average
-        signal_line = average(line, signal)
+        signal_line = average(line, signal, "macd_signal")
+        history = history.select(kept.names)
         lines = (fast_average, slow_average, line, signal_line, line - signal_line)
         for name, values in zip(names, lines):
             history = history.append_column(name, pa.array(values, pa.float64()))
         return history
 
-    bars = bars.drop(*names)
-    schema = StructType([*bars.schema, *(StructField(name, DoubleType()) for name in names)])
-    return bars.groupBy(*keys).applyInArrow(add_lines, schema)
+    schema = StructType([*kept, *(StructField(name, DoubleType()) for name in names)])
+    return (bars if resume else bars.drop(*names)).groupBy(*keys).applyInArrow(add_lines, schema)

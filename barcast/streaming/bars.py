@@ -2,15 +2,16 @@
 
 from abc import abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.functions.metrics import METRICS, error_columns
 from barcast.operators.cleaning import bad_date_rows, dated_bars
-from barcast.operators.features import LOOKBACK, with_row_index, with_targets, with_window_features
+from barcast.operators.features import LOOKBACK, MACD, with_targets, with_window_features
 from barcast.operators.quality import feed_health
 from barcast.operators.smoothing import with_macd
-from barcast.schema import BAR_DDL, BAR_KEY, MEASURES, SYMBOL, doubles
+from barcast.plans.history import MACD_STATE, BarHistory
+from barcast.schema import BAR_DDL, BAR_KEY, SYMBOL, doubles
 from barcast.sinks.upserts import UpsertTable
 from barcast.sources.tables import REJECTED_BAR_DDL
 from barcast.streaming.job import StreamJob
@@ -64,19 +65,25 @@ class CleanBars(StreamJob):
         return self.bars.read()
 
 
-class SymbolView(CleanBars):
-    """Clean bars, and a table derived from them that is restated for the symbols of each batch."""
+class SymbolView(StreamJob):
+    """A bar history, and a table derived from it that is restated where a batch changes it."""
 
+    source = "daily_bars"
+    history: BarHistory
     view: UpsertTable
 
+    @property
+    def rejected(self) -> UpsertTable:
+        """The rows that were set aside for a bad date."""
+        return self.history.rejected
+
     @abstractmethod
-    def derive(self, bars: DataFrame) -> DataFrame:
-        """The view's rows for the symbols whose whole histories are in ``bars``."""
+    def restated(self, load_no: int) -> DataFrame:
+        """The view's rows that the history's latest load can have changed."""
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        super().merge(batch, batch_id)
-        histories = self.bars.read_touched("ts_code")
-        self.view.upsert(self.derive(histories.select(*BAR_KEY, *MEASURES)), batch_id)
+        self.history.refresh(batch, batch_id)
+        self.view.upsert(self.restated(batch_id), batch_id)
 
     def result(self) -> DataFrame:
         return self.view.read()
@@ -87,18 +94,14 @@ class LatestIndicators(SymbolView):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
+        lines = list(dict.fromkeys([*MACD_STATE, *MACD]))
+        self.history = BarHistory(spark, folder, lines, lambda bars: with_macd(bars, resume=True))
         self.view = self._table("latest_indicators", _INDICATORS_DDL, SYMBOL)
 
-    def derive(self, bars: DataFrame) -> DataFrame:
-        # Only the exponential averages need the whole history; the windows need just its end.
-        bars_back = F.row_number().over(Window.partitionBy("ts_code").orderBy(F.desc("trade_date")))
-        recent = (
-            with_macd(with_row_index(bars))
-            .withColumn("bars_back", bars_back)
-            .where(F.col("bars_back") <= LOOKBACK + 1)
-        )
-        latest = with_window_features(recent).where("bars_back = 1")
-        return latest.withColumn("n_bars", F.col("row_idx") + 1)
+    def restated(self, load_no: int) -> DataFrame:
+        recent = self.history.latest_bars(load_no, LOOKBACK + 1)
+        latest = with_window_features(recent).where("target_date IS NULL")
+        return latest.join(self.history.symbols.read_load(load_no), "ts_code")
 
 
 class MonthlyNaiveErrors(SymbolView):
@@ -109,12 +112,15 @@ class MonthlyNaiveErrors(SymbolView):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
+        self.history = BarHistory(spark, folder)
         self.view = self._table("naive_errors", _MONTH_DDL, ["ts_code", "month_start"])
 
-    def derive(self, bars: DataFrame) -> DataFrame:
+    def restated(self, load_no: int) -> DataFrame:
+        month = F.trunc("trade_date", "month")
+        changed = self.history.bars.read_load(load_no).groupBy("ts_code")
         return (
-            with_targets(bars)
-            .groupBy("ts_code", F.trunc("trade_date", "month").alias("month_start"))
+            with_targets(self.history.read_from(changed.agg(F.min(month).alias("start_date"))))
+            .groupBy("ts_code", month.alias("month_start"))
             .agg(
                 F.regr_count("target_next_close", "close").alias("n_pairs"),
                 *error_columns("target_next_close", "close"),
