@@ -26,10 +26,13 @@ class LeastSquares:
         self, features: np.ndarray, labels: np.ndarray, new_features: np.ndarray, explain: bool
     ) -> Forecast:
         """Fit and predict. A linear fit has no importances to ``explain``."""
-        matrix = np.column_stack([np.ones(len(labels)), features, labels])
-        intercept, weights = solve(triangular_factor(matrix))
+        intercept, weights = self.fit(features, labels)
         return Forecast(intercept + (new_features * weights).sum(axis=1))
 
+    def fit(self, features: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
+        """The intercept and a weight per feature."""
+        return solve(triangular_factor(np.column_stack([np.ones(len(labels)), features, labels])))
+
 
 def triangular_factor(matrix: np.ndarray) -> np.ndarray:
     """R of the QR decomposition."""
