@@ -11,10 +11,10 @@ from barcast.operators.folds import WalkForward
 from barcast.operators.watchlist import DEFAULT_END, DEFAULT_START
 from barcast.plans.backtest import walk_forward_backtest
 from barcast.plans.forecast_run import ForecastRun
+from barcast.plans.saved_models import score_bars, train_models
 from barcast.queries.catalog import QUERIES
 from barcast.session import get_session
-from barcast.sinks.files import write_csv, write_table
-from barcast.sources.csv_exports import read_folder
+from barcast.sinks.files import write_table
 from barcast.sources.tables import BATCH_BYTES, SCHEMAS, read_parquet, stream_table
 from barcast.streaming.bars import CleanBars, FeedHealth, LatestIndicators, MonthlyNaiveErrors
 from barcast.streaming.forecasts import RunningErrors
@@ -45,13 +45,11 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    run = ForecastRun(options.output, *_model_settings(options))
+    run = ForecastRun(options.output, _folds(options), _forest(options), options.snapshots)
     if options.mode == "csv":
         if options.input.rstrip("/").endswith(".parquet"):
-            return run.from_csv(read_parquet(spark, options.input))
-        files = read_folder(spark, options.input, *options.symbols)
-        write_csv(files.select("file_id", "path"), f"{options.output}/file_paths")
-        return run.from_csv(files)
+            return run.from_csv(read_parquet(spark, options.input), options.strict)
+        return run.from_csv_folder(spark, options.input, *options.symbols, strict=options.strict)
     source, watchlist = read_parquet(spark, options.input), _watchlist(spark, options)
     if options.mode == "api":
         return run.from_api(source, watchlist, options.strict)
@@ -61,7 +59,16 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _backtest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     raw = read_parquet(spark, options.input)
-    return walk_forward_backtest(raw, options.output, *_model_settings(options))
+    return walk_forward_backtest(raw, options.output, _folds(options), _forest(options))
+
+
+def _train(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    raw = read_parquet(spark, options.input)
+    return train_models(raw, options.cut_off, options.models, _forest(options))
+
+
+def _score(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return score_bars(read_parquet(spark, options.input), options.models, options.output)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -86,11 +93,12 @@ def _watchlist(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return small_table(spark, rows, SCHEMAS["watchlist"])
 
 
-def _model_settings(options: argparse.Namespace) -> tuple[WalkForward, RandomForest]:
-    return (
-        WalkForward(options.folds or None, options.first_train_rows, options.test_rows),
-        RandomForest(options.trees, options.max_depth, options.min_leaf_rows, options.seed),
-    )
+def _folds(options: argparse.Namespace) -> WalkForward:
+    return WalkForward(options.folds or None, options.first_train_rows, options.test_rows)
+
+
+def _forest(options: argparse.Namespace) -> RandomForest:
+    return RandomForest(options.trees, options.max_depth, options.min_leaf_rows, options.seed)
 
 
 def _conflict(options: argparse.Namespace) -> str | None:
@@ -98,6 +106,8 @@ def _conflict(options: argparse.Namespace) -> str | None:
     scope = (options.start_date, options.end_date, options.index_code)
     is_scoped = scope != (DEFAULT_START, DEFAULT_END, None)
     if options.mode == "csv":
+        if options.snapshots:
+            return "csv mode writes no snapshots"
         is_clear = not (is_scoped or options.watchlist or len(options.symbols) > 1)
         return None if is_clear else "csv mode takes no dates, index, watchlist or second symbol"
     if options.watchlist and is_scoped:
@@ -124,7 +134,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--end-date", type=date.fromisoformat, default=DEFAULT_END)
     run.add_argument("--index-code", help="the control index of --symbols")
     run.add_argument("--index-bars", help="a Parquet table of index bars, for stored mode")
-    run.add_argument("--strict", action="store_true", help="fail on a bad response or stored date")
+    run.add_argument("--strict", action="store_true", help="fail on a bad response, file or date")
+    run.add_argument("--snapshots", help="a folder for the CSV snapshots, apart from the reports")
     _add_backtest_options(run)
 
     backtest = commands.add_parser("backtest", help="backtest every symbol of the stored bars")
@@ -132,6 +143,19 @@ def _parser() -> argparse.ArgumentParser:
     backtest.add_argument("--input", required=True, help="a Parquet table of bars")
     _add_backtest_options(backtest)
 
+    train = commands.add_parser("train", help="fit every symbol's models and store them")
+    train.set_defaults(command=_train)
+    train.add_argument("--input", required=True, help="a Parquet table of bars")
+    train.add_argument("--cut-off", required=True, type=date.fromisoformat, help="the last day")
+    train.add_argument("--models", required=True, help="the folder for the models")
+    _add_forest_options(train)
+
+    score = commands.add_parser("score", help="forecast from the later bars with stored models")
+    score.set_defaults(command=_score)
+    score.add_argument("--input", required=True, help="a Parquet table of bars")
+    score.add_argument("--models", required=True, help="a folder that train has written")
+    score.add_argument("--output", required=True, help="the folder for the forecasts")
+
     query = commands.add_parser(
         "query",
         help="run one ready-made query on a folder of tables",
@@ -154,11 +178,16 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _add_backtest_options(command: argparse.ArgumentParser) -> None:
-    folds, forest = WalkForward(), RandomForest()
+    folds = WalkForward()
     command.add_argument("--output", required=True, help="the folder for tables and reports")
     command.add_argument("--folds", type=int, default=folds.max_folds, help="0 for all history")
     command.add_argument("--first-train-rows", type=int, default=folds.first_train_rows)
     command.add_argument("--test-rows", type=int, default=folds.test_rows)
+    _add_forest_options(command)
+
+
+def _add_forest_options(command: argparse.ArgumentParser) -> None:
+    forest = RandomForest()
     command.add_argument("--trees", type=int, default=forest.trees)
     command.add_argument("--max-depth", type=int, default=forest.max_depth)
     command.add_argument("--min-leaf-rows", type=int, default=forest.min_leaf_rows)

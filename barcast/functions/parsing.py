@@ -38,6 +38,19 @@ def parse_number(text: ColumnOrName) -> Column:
     return F.when(text.rlike(_NUMBER), finite(text.try_cast("double")))
 
 
+def percent_decoded(uri: ColumnOrName) -> Column:
+    """A path as its file system spells it. Spark's file metadata has it as a URI."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
+def leading_field(text: ColumnOrName, name: str) -> Column:
+    """The first data line's first field as written, if the header calls it ``name``; else empty.
+
+    Unlike any other field, it may span lines.
+    """
+    return F.regexp_extract(text, rf'\A{name},[^\n]*\n("{_QUOTED_TEXT}"|[^,\n]*),', 1)
+
+
 def csv_lines(text: ColumnOrName) -> Column:
     """The non-empty lines of a file's text, without its byte order mark."""
     return F.array_remove(F.split(F.regexp_replace(text, "\\A\ufeff", ""), r"\r?\n"), "")
@@ -51,10 +64,11 @@ def csv_fields(line: ColumnOrName) -> Column:
     """
     line = as_column(line)
     fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f'("{_QUOTED_TEXT}"|[^,]*+),'))
-    return F.when(line.contains('"'), F.transform(fields, _unquote)).otherwise(F.split(line, ","))
+    return F.when(line.contains('"'), F.transform(fields, unquoted)).otherwise(F.split(line, ","))
 
 
-def _unquote(field: Column) -> Column:
+def unquoted(field: Column) -> Column:
+    """The text that a CSV field stands for."""
     inner = F.substring(field, F.lit(2), F.length(field) - 2)
-    unquoted = F.replace(inner, F.lit('""'), F.lit('"'))
-    return F.when(field.rlike(rf'\A"{_QUOTED_TEXT}"\z'), unquoted).otherwise(field)
+    text = F.replace(inner, F.lit('""'), F.lit('"'))
+    return F.when(field.rlike(rf'\A"{_QUOTED_TEXT}"\z'), text).otherwise(field)

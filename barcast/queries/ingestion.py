@@ -7,14 +7,19 @@ from barcast.plans.ingest import BarStore, import_files, ingest_responses
 from barcast.queries import inputs
 from barcast.sinks.snapshots import snapshot_manifest, write_snapshots
 from barcast.sources import csv_exports
-from barcast.sources.api_responses import decoded_items, rejected_responses, unpack_responses
+from barcast.sources.api_responses import (
+    decoded_items,
+    distinct_calls,
+    rejected_responses,
+    unpack_responses,
+)
 from barcast.sources.tables import read_table
 from barcast.workspace import new_folder
 
 
 def decode_responses(spark: SparkSession, tables: str) -> DataFrame:
     """Every item of every usable API response as a typed bar."""
-    calls = read_table(spark, tables, "api_responses").dropDuplicates(["response_id"])
+    calls = distinct_calls(read_table(spark, tables, "api_responses"))
     return decoded_items(unpack_responses(calls)).drop("fetched_at")
 
 
@@ -78,7 +83,7 @@ def write_bar_snapshots(spark: SparkSession, tables: str) -> DataFrame:
     """Save a CSV file per symbol and describe the files as read back."""
     folder = new_folder(spark, "snapshots")
     write_snapshots(inputs.bars(spark, tables), folder)
-    return snapshot_manifest(spark, folder)
+    return snapshot_manifest(spark, folder).drop("path")
 
 
 def _typed_lines(spark: SparkSession, tables: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barcast.operators import charts, comparison, profiles, scoring
+from barcast.operators import charts, comparison, profiles, scoring, trading
 from barcast.operators.scoring import RUN
 from barcast.queries import inputs
 from barcast.sinks.files import write_csv, write_json
@@ -77,6 +77,13 @@ def bias_by_move(spark: SparkSession, tables: str) -> DataFrame:
     return comparison.bias_by_move(inputs.scored(spark, tables))
 
 
+def trading_rule_backtest(
+    spark: SparkSession, tables: str, trade_cost: float = trading.TRADE_COST
+) -> DataFrame:
+    """Whether trading on each model's forecasts pays after costs, against holding the stock."""
+    return trading.trading_results(inputs.scored(spark, tables), RUN, trade_cost)
+
+
 def approx_error_quantiles(spark: SparkSession, tables: str) -> DataFrame:
     """Estimated typical and worst-case percentage errors per fold and model."""
     return profiles.error_quantiles(inputs.scored(spark, tables))

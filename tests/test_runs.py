@@ -11,13 +11,14 @@ from pytest import approx
 from barcast.cli import main
 from barcast.models.forest import RandomForest
 from barcast.operators.features import FEATURES
-from barcast.plans.backtest import publish_next_close
+from barcast.plans.backtest import NoFoldError, publish_next_close, walk_forward_backtest
+from barcast.plans.saved_models import score_bars
 from barcast.queries import runs
 from barcast.schema import MEASURES
 from barcast.streaming.bars import FeedHealth
 from tests.brute_force import errors, folds_of, linear
 from tests.odd_rows import export
-from tests.support import assert_same_rows, day, frame, in_sql, random_walk, tuples
+from tests.support import HEADER, assert_same_rows, day, frame, in_sql, random_walk, tuples
 
 REPORTS = ("metrics_by_fold", "metrics_summary", "feature_importance", "predictions_last_fold")
 CHARTS = (
@@ -121,6 +122,63 @@ def test_a_single_csv_file_runs_under_the_given_symbol(spark, tmp_path):
     assert set(report(tmp_path / "run", "feature_importance").feature) == {*FEATURES, "rate"}
 
 
+def test_snapshots_alone_reproduce_the_backtest_of_every_symbol(spark, odd_tables):
+    rerun = runs.rerun_from_snapshots(spark, odd_tables).toPandas().set_index("ts_code")
+    bars = in_sql("normalize_bars", odd_tables).to_pandas().groupby("ts_code").size()
+    assert rerun.raw_rows.sort_index().equals(bars)
+    assert set(rerun.status) == {"ok"}
+    folds = runs.walk_forward_backtest(spark, odd_tables).toPandas()
+    means = folds.groupby("ts_code")[list(folds.columns[-9:])].mean()
+    assert rerun.loc[means.index, means.columns].to_numpy() == approx(means.to_numpy(), rel=1e-12)
+    assert rerun.folds.sum() == len(folds)
+
+
+def test_a_snapshot_in_a_chosen_folder_is_valid_input(spark, odd_tables, tmp_path):
+    stored = ["--mode", "stored", "--input", f"{odd_tables}/daily_bars.parquet", "--trees", "2"]
+    saved = ["--snapshots", f"{tmp_path}/saved", "--output", f"{tmp_path}/first"]
+    main(["run", *stored, *saved, "--symbols", "LONG_X"])
+    (snapshot,) = tmp_path.glob("saved/*/LONG_X_daily.csv")
+    main(["run", "--mode", "csv", "--input", str(snapshot), "--output", f"{tmp_path}/again"])
+    assert [summary["ts_code"] for summary in summaries(tmp_path / "again")] == ["LONG_X"]
+
+
+@pytest.mark.parametrize(
+    ("text", "hint"),
+    [
+        ("trade_date,open,high,low,close", "lacks the columns pre_close,vol,amount"),
+        (f"{HEADER}\n20240102\n20240230", "has the bad date '20240230' in data line 2"),
+    ],
+)
+def test_a_strict_run_names_the_bad_file_and_writes_nothing(spark, tmp_path, capsys, text, hint):
+    (tmp_path / "bad.csv").write_text(text)
+    paths = ["--input", str(tmp_path), "--output", f"{tmp_path}/run"]
+    with pytest.raises(SystemExit, match="1"):
+        main(["run", "--mode", "csv", "--strict", *paths])
+    assert f"bad.csv {hint}" in capsys.readouterr().err
+    assert not (tmp_path / "run").exists()
+
+
+def test_a_backtest_without_folds_leaves_the_earlier_output(spark, tmp_path):
+    raw, forest = frame(spark, random_walk("A", 340, seed=1), "daily_bars"), RandomForest(trees=2)
+    walk_forward_backtest(raw, str(tmp_path), forest=forest)
+    written = sorted(tmp_path.rglob("*"))
+    with pytest.raises(NoFoldError):
+        walk_forward_backtest(raw.where("bar_id < 100"), str(tmp_path), forest=forest)
+    assert sorted(tmp_path.rglob("*")) == written
+
+
+def test_scoring_needs_only_the_model_folder_and_doubles_nothing(spark, tmp_path):
+    frame(spark, random_walk("A", 300, seed=1), "daily_bars").write.parquet(f"{tmp_path}/bars")
+    shared = ["--input", f"{tmp_path}/bars", "--models", f"{tmp_path}/models"]
+    main(["train", *shared, "--cut-off", str(day(289)), "--trees", "3"])
+    model = spark.read.parquet(f"{tmp_path}/models").first()
+    assert (model.train_end, model.settings.trees, *model.feature_names) == (day(288), 3, *FEATURES)
+    main(["score", *shared, "--output", str(tmp_path)])
+    raw = spark.newSession().read.parquet(f"{tmp_path}/bars")
+    scored = score_bars(raw, f"{tmp_path}/models", str(tmp_path))
+    assert tuples(scored, "trade_date") == [(day(i),) for i in range(290, 300)]
+
+
 def test_backtest_command_writes_the_four_reports(spark, odd_tables, tmp_path):
     paths = ["--input", f"{odd_tables}/daily_bars.parquet", "--output", str(tmp_path)]
     main(["backtest", *paths, "--trees", "3"])

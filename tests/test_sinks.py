@@ -1,6 +1,7 @@
 """Written files, keyed upserts and the stores built on them."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -9,10 +10,11 @@ from pyspark.sql import functions as F
 from barcast.plans.feature_store import FeatureStore
 from barcast.plans.ingest import BarStore
 from barcast.queries import inputs
-from barcast.sinks.files import write_csv, write_json
-from barcast.sinks.snapshots import read_snapshots, write_snapshots
+from barcast.sinks.files import write_csv, write_json, write_table
+from barcast.sinks.snapshots import read_snapshots, snapshot_manifest, write_snapshots
 from barcast.sinks.upserts import UpsertTable
 from barcast.sources.tables import read_table
+from barcast.storage import Storage
 from tests.odd_rows import ODD_SYMBOLS
 from tests.support import assert_same_rows, closes, day, frame, in_sql, random_walk, raw_bar, tuples
 
@@ -47,11 +49,20 @@ def test_every_symbol_gets_one_file_that_reads_back_exactly(spark, odd_tables, t
     assert tuples(read_snapshots(spark, str(tmp_path))) == tuples(bars)
 
 
+def test_the_manifest_leads_to_real_files(spark, odd_tables, tmp_path):
+    write_snapshots(inputs.bars(spark, odd_tables), str(tmp_path))
+    manifest = snapshot_manifest(spark, str(tmp_path)).collect()
+    files = {row.ts_code: Path(row.path.removeprefix("file:")) for row in manifest}
+    assert all(file.is_file() for file in files.values())
+    renamed = {row.ts_code for row in manifest if files[row.ts_code].name != row.file_name}
+    assert renamed == set(ODD_SYMBOLS[3:])
+
+
 def test_a_new_snapshot_replaces_only_its_own_symbol(spark, tmp_path):
     old = closes(spark, [1, 2, 3])
     write_snapshots(old.union(old.withColumn("ts_code", F.lit("B"))), str(tmp_path))
     write_snapshots(closes(spark, [7, None]), str(tmp_path))
-    (snapshot,) = tmp_path.glob("file=A_daily.csv/*.csv")
+    (snapshot,) = tmp_path.glob("file=A_daily.csv/A_daily.csv")
     assert snapshot.read_text().splitlines() == [
         "ts_code,trade_date,open,high,low,close,pre_close,vol,amount",
         "A,2024-01-01,7.0,7.0,7.0,7.0,7.0,7.0,7.0",
@@ -70,6 +81,29 @@ def test_later_loads_win_and_history_stays_readable_across_merges(spark, tmp_pat
     assert folders == {"loads-00000000-00000003", "loads-00000004-00000004"}
 
 
+def test_pattern_characters_in_a_path_are_ordinary_characters(spark, tmp_path):
+    folder = tmp_path / "run[1] {a,b}*?"
+    table = UpsertTable(spark, f"{folder}/table", PAIRS, ["key"])
+    assert [table.upsert(frame(spark, [(key, "a")], PAIRS)) for key in (1, 2)] == [0, 1]
+    for write in (write_csv, write_json, write_table):
+        assert tuples(write(table.read(), f"{folder}/copy")) == [(1, "a"), (2, "a")]
+    with pytest.raises(ValueError, match="would delete"):
+        write_table(table.read(), str(folder))
+
+
+def test_finding_the_live_folders_takes_few_lookups_after_many_loads(spark, tmp_path, monkeypatch):
+    for size in (1, 16, 256):
+        for first in range(0, 1440 - size + 1, size):
+            folder = tmp_path / f"loads-{first:08d}-{first + size - 1:08d}"
+            folder.mkdir()
+            (folder / "_SUCCESS").touch()
+    lookups, exists = [], Storage.exists
+    monkeypatch.delattr(Storage, "glob")
+    monkeypatch.setattr(Storage, "exists", lambda *call: lookups.append(call) or exists(*call))
+    assert UpsertTable(spark, str(tmp_path), PAIRS, ["key"]).last_load() == 1439
+    assert len(lookups) < 30
+
+
 def test_a_failed_load_leaves_no_trace_and_a_replayed_one_counts_once(spark, tmp_path):
     counts = "key int, n bigint"
     table = UpsertTable(spark, str(tmp_path), counts, ["key"], summed=["n"], merge_every=2)
@@ -110,8 +144,8 @@ def test_a_refresh_writes_only_what_a_load_can_change(spark, tmp_path):
     store.refresh(frame(spark, histories, "daily_bars"))
     load = [raw_bar(1, "A", str(day(47))), raw_bar(900, "B", str(day(5))), raw_bar(2, "B", None)]
     first, repeated = (store.refresh(frame(spark, load, "daily_bars")) for _ in range(2))
-    written = tuples(store.features.read_load(first), "ts_code", "trade_date")
+    written = tuples(store.bars.read_load(first), "ts_code", "trade_date")
     assert written == [("A", day(i)) for i in range(46, 50)]
-    assert store.features.read_load(repeated).isEmpty()
-    assert store.features.read().count() == 100
+    assert store.bars.read_load(repeated).isEmpty()
+    assert store.bars.read().count() == 100
     assert store.rejected.read().count() == 1
