@@ -22,7 +22,9 @@ PASSAGE_WORDS = 64
 
 _LENGTH_BINS, _WORD_BINS = 8, 64
 _SHAPE_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.float64)
-N_FEATURES = _SHAPE_BITS.shape[1] + _LENGTH_BINS + _WORD_BINS + 4
+N_FEATURES = _SHAPE_BITS.shape[1] + _LENGTH_BINS + _WORD_BINS + 3
+# The many features of spelling enter faintly, so that a small sample cannot be memorised by them.
+_SPELLING_SCALE = 0.2
 
 _ENCODING, _ATTENTION = 32, 16
 _BATCH_DOCS, _LEARNING_RATE, _WEIGHT_DECAY = 64, 0.02, 0.05
@@ -80,7 +82,7 @@ def passage_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A row for every passage, and the number of passages of each text.
 
     A text is cut into equal passages of at most ``PASSAGE_WORDS``. The features are the shares of
-    a passage's words by kind of character, length, hashed spelling and repetition, and its size.
+    a passage's words by kind of character, length, hashed spelling and repetition.
     """
     words = Words.of(texts)
     sizes, owners = -(-words.counts // PASSAGE_WORDS), owners_of(words.counts)
@@ -99,12 +101,12 @@ def passage_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     counts = np.column_stack(
         [
             histogram(word_shapes(words.vocabulary), len(_SHAPE_BITS)) @ _SHAPE_BITS,
-            histogram(lengths, _LENGTH_BINS),
-            histogram(hash_strings(words.vocabulary) % _WORD_BINS, _WORD_BINS),
+            histogram(lengths, _LENGTH_BINS) * _SPELLING_SCALE,
+            histogram(hash_strings(words.vocabulary) % _WORD_BINS, _WORD_BINS) * _SPELLING_SCALE,
             *(np.bincount(passages[flags], minlength=n_passages) for flags in repeats),
         ]
     )
-    return np.hstack([counts / n_words, n_words / PASSAGE_WORDS]).astype(np.float32), sizes
+    return (counts / n_words).astype(np.float32), sizes
 
 
 class Activations(NamedTuple):
