@@ -32,7 +32,8 @@ class MerkleTrees:
         Repeated rows count once and a null archive name is the empty name.
         """
         records = hashed_records(archives).fillna({"archive": ""})
-        levels = [materialize(records.repartition("replica", "archive").distinct(), "merkle-leaves")]
+        leaves = records.repartition("replica", "archive").distinct()
+        levels = [materialize(leaves, "merkle-leaves")]
         for span in RANGE_BYTES:
             children = F.sort_array(F.collect_list(F.struct("offset", "digest")))
             parents = levels[-1].groupBy("replica", "archive", _start_of(span).alias("start"))

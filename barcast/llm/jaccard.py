@@ -52,10 +52,10 @@ class JaccardJoin:
 
     def __post_init__(self) -> None:
         if self.shingle_words < 1 or not 0 < self.threshold <= 1:
-            raise ValueError("Shingles need a word, and the threshold must be above 0 and at most 1")
+            raise ValueError("Shingles need a word, and a threshold above 0 and at most 1")
 
     def groups(self, docs: DataFrame) -> DataFrame:
-        """``(doc_id, n_shingles, component_id)`` for each row: the least id that its links reach."""
+        """``(doc_id, n_shingles, component_id)`` per row: the least id that its links reach."""
         return self._grouped(docs).select(
             "document.doc_id",
             F.col("size").alias("n_shingles"),
@@ -89,7 +89,8 @@ class JaccardJoin:
         """Each row's ``document``, its set's ``size`` and the ``first`` document of its group."""
         with releasing_shuffles(docs.sparkSession):
             rows, sets, tokens, postings = self._index(docs)
-            placed = _with_component(sets, self._components(tokens, postings), "set_id", "component")
+            roots = self._components(tokens, postings)
+            placed = _with_component(sets, roots, "set_id", "component")
             firsts = placed.groupBy("component").agg(F.min("first").alias("first"))
             groups = placed.select("digest", "component").join(firsts, "component")
             groups = materialize(groups.select("digest", "first"), "near-copy-groups")
@@ -139,9 +140,10 @@ class JaccardJoin:
         shingle = partial(_shingle, self.shingle_words)
         texts = docs.select(_document().alias("first"), "text").join(sets, "first")
         whole = texts.select("set_id", "size", "text").dropDuplicates(["set_id"])
-        whole = whole.select("set_id", "size", map_texts(shingle, "array<long>", "text").alias("all"))
-        held = materialize(whole, "shingles").select("set_id", "size", F.explode("all").alias("token"))
-        counts = held.groupBy("token").agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
+        whole = whole.withColumn("tokens", map_texts(shingle, "array<long>", "text")).drop("text")
+        stored = materialize(whole, "shingles")
+        held = stored.select("set_id", "size", F.explode("tokens").alias("token"))
+        counts = held.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1")
         return (
             held.join(counts, "token")
             .groupBy("set_id", "size")
@@ -160,18 +162,19 @@ class JaccardJoin:
         crowded = _with_component(crowded, roots, "set_id", "component")
         crowded = _with_component(crowded, roots, "hub", "hub_component")
         crowded = crowded.withColumn("stray", F.col("component") != F.col("hub_component"))
-        untried = _across_components(materialize(crowded, "postings")).join(tried, ["a", "b"], "anti")
+        candidates = _across_components(materialize(crowded, "postings"))
+        untried = candidates.join(tried, ["a", "b"], "left_anti")
         links = self._verified(materialize(untried, "candidates"), tokens)
         return connected_components(links.select("a", "b").union(roots))
 
     def _verified(self, pairs: DataFrame, tokens: DataFrame) -> DataFrame:
-        """The pairs ``(a, b)`` that link. Tokens that one set holds alone count only in its size."""
+        """The pairs ``(a, b)`` that link. A token of one set alone counts only in its size."""
         for side in "ab":
             named = (side, f"size_{side}", f"tokens_{side}")
             pairs = pairs.join(tokens.select("set_id", "size", "tokens").toDF(*named), side)
         common = F.size(F.array_intersect("tokens_a", "tokens_b")).cast("long")
         # As the output of a generator, the overlap is computed once and not again for the filter.
-        counted = pairs.select("a", "b", "size_a", "size_b", F.explode(F.array(common)).alias("both"))
+        counted = pairs.withColumn("both", F.explode(F.array(common)))
         both, either = F.col("both"), F.col("size_a") + F.col("size_b") - F.col("both")
         linked = counted.where(self._reaches(both, either))
         return linked.select("a", "b", (both / either).alias("similarity"))

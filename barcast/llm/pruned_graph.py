@@ -101,7 +101,9 @@ def search(vectors: np.ndarray, edges: np.ndarray, queries: np.ndarray, beam: in
     return beam_search(points, edges, _directions(queries).astype(np.float32), beam)
 
 
-def beam_search(points: np.ndarray, edges: np.ndarray, queries: np.ndarray, beam: int) -> np.ndarray:
+def beam_search(
+    points: np.ndarray, edges: np.ndarray, queries: np.ndarray, beam: int
+) -> np.ndarray:
     """For each query the ``beam`` best nodes found, best first and padded with ``NO_NODE``.
 
     A search expands its best unexpanded node until the whole beam is expanded.

@@ -59,7 +59,8 @@ def gradients(
     d_inputs = np.zeros_like(inputs)
     for side, order in enumerate(_DIRECTIONS):
         own = d_states[order, side * HIDDEN : (side + 1) * HIDDEN]
-        d_driven, found["recurrent"][side] = _unroll(parameters["recurrent"][side], tapes[side], own)
+        d_driven, d_recurrent = _unroll(parameters["recurrent"][side], tapes[side], own)
+        found["recurrent"][side] = d_recurrent
         found["input"][side] = (d_driven @ inputs[order]).sum(axis=0)
         d_inputs[order] += d_driven.transpose(0, 2, 1) @ parameters["input"][side]
     return found, d_inputs

@@ -47,7 +47,9 @@ class SecretLedger:
     def update(self, versions: DataFrame) -> int:
         """Scan the pairs of blob and rule version that are new, and return how many there were."""
         holders = versions.select(
-            _blob().alias("blob"), F.xxhash64(*self.path).alias("holder"), whole_text().alias("text")
+            _blob().alias("blob"),
+            F.xxhash64(*self.path).alias("holder"),
+            whole_text().alias("text"),
         )
         unseen = materialize(self._unseen(holders), "unseen-blobs")
         n_pairs = unseen.agg(F.sum(F.size("rule_versions"))).first()[0] or 0
@@ -69,8 +71,8 @@ class SecretLedger:
         kinds = F.lit([rule.kind for rule in self.rules])
         spans = F.transform(
             F.sort_array(F.collect_list(F.struct("start", "rule", "end"))),
-            lambda s: F.struct(kinds[s.rule].alias("kind"), s.start.alias("start"), s.end.alias("end")),
-        )
+            lambda span: F.struct(kinds[span.rule], span.start, span.end),
+        ).cast("array<struct<kind: string, start: int, end: int>>")
         return found.groupBy("blob").agg(spans.alias("spans"))
 
     def _unseen(self, holders: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ class Rule:
 
     @property
     def version(self) -> str:
-        """Changes whenever the rule does, so that no stale result can be taken for a current one."""
+        """Changes whenever the rule does, so that no stale result can pass for a current one."""
         return f"{self.kind}@{hashlib.sha256(repr(astuple(self)).encode()).hexdigest()[:16]}"
 
     def spans(self, text: Column) -> Column:
@@ -75,7 +75,7 @@ RULES = (
 
 
 def redact(text: Column, spans: Column) -> Column:
-    """The text with a ``PLACEHOLDER`` for each run of overlapping spans, which are sorted by start."""
+    """The text with a ``PLACEHOLDER`` for each run of overlapping spans, given in start order."""
 
     def splice(characters: Column, covered: Column) -> Column:
         def between(start: Column, end: Column) -> Column:

@@ -82,7 +82,8 @@ def prefix_signatures(
 
     completes = earlier >= partners
     before = bounds_of(completes)
-    missed = (sizes - n_shared)[sets][views] + before[:-1] - before[bounds_of(n_shared[sets])][views]
+    private = (sizes - n_shared)[sets]
+    missed = before[:-1] + (private - before[bounds_of(n_shared[sets])[:-1]])[views]
     last = np.flatnonzero(completes & (missed <= allowed_misses(sizes, threshold)[sets][views]))
     ends, signatures = _combinations(tokens[by_group], place[last], earlier[last], partners[last])
 
@@ -101,7 +102,8 @@ def _views(sizes: np.ndarray, threshold: Fraction, n_limits: int) -> tuple[np.nd
     Two sets must group their tokens alike, so the power of two below the smaller size decides. The
     number is small enough that a prefix always completes, and 0 means that nothing combines.
     """
-    lowest, highest = (np.frexp(n)[1] - 1 for n in (sizes - allowed_misses(sizes, threshold), sizes))
+    smallest_partners = sizes - allowed_misses(sizes, threshold)
+    lowest, highest = (np.frexp(n)[1] - 1 for n in (smallest_partners, sizes))
     floors = 2 ** ranges(lowest, highest - lowest + 1)
     misses, idle_per_group = allowed_misses(floors, threshold), n_limits * (n_limits + 1) // 2
     n_groups = np.minimum(misses + 1, (floors - misses - 1) // max(idle_per_group, 1))

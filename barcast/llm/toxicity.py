@@ -61,7 +61,7 @@ class Spellings:
 
 @dataclass(frozen=True)
 class Windows:
-    """All windows of some texts as columns of ``ids`` into ``words``, with -1 after a short text."""
+    """All windows of some texts as columns of ``ids`` into ``words``, padded with -1."""
 
     words: Words
     ids: np.ndarray
@@ -197,7 +197,7 @@ class _Training:
     def _descend(self, pools: list[pa.Array], pace: float) -> None:
         """One step on equally many windows of each class, weighted by the classes' shares."""
         model, half = self._model, _BATCH_WINDOWS // 2
-        drawn = [pool.take(self._random.choice(len(pool), half)) if pool else pool for pool in pools]
+        drawn = [pool and pool.take(self._random.choice(len(pool), half)) for pool in pools]
         labels = np.repeat([0, 1], [len(windows) for windows in drawn])
         spellings = [Spellings.of(windows.flatten()) for windows in drawn]
         lengths = pc.list_value_length(pa.concat_arrays(drawn)).to_numpy()

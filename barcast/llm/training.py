@@ -53,10 +53,11 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, bounds: SampleBounds) ->
         chosen = _within_bytes(_first_by_key(candidates, population, bounds), bounds)
     sampled = Counter(row.label for row in chosen)
     scale = len(chosen) / max(sum(population.values()), 1)
+    weights = {label: scale * population[label] / n for label, n in sampled.items()}
     types = dict(candidates.dtypes)
     picks = small_table(
         docs.sparkSession,
-        [(r.doc_id, r.key, r.label, scale * population[r.label] / sampled[r.label]) for r in chosen],
+        [(row.doc_id, row.key, row.label, weights[row.label]) for row in chosen],
         f"doc_id {types['doc_id']}, key long, label {types['label']}, weight double",
     )
     return (

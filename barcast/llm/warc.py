@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from barcast.llm.text import whole_text
+from barcast.storage import Storage, literal
 
 RECORDS_PER_ARCHIVE = 10_000
 
@@ -66,10 +67,8 @@ def read_archives(spark: SparkSession, folder: str, replica: str) -> DataFrame:
 
     Spark reads a file whole, and none over 2 GiB. It passes over hidden and empty ones.
     """
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    file_system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    depth = len(re.split("/+", file_system.makeQualified(path).toString().rstrip("/")))
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    depth = len(re.split("/+", Storage(spark, folder).qualified(folder).rstrip("/")))
+    files = spark.read.load(literal(folder), "binaryFile", recursiveFileLookup=True)
     name = F.split("path", "/+", depth + 1)[depth]
     return files.select(F.lit(replica).alias("replica"), name.alias("archive"), "content")
 

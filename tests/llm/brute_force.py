@@ -59,7 +59,8 @@ def links(sets: dict[int, frozenset], threshold: Fraction) -> set[tuple[int, int
         for token in sets[doc_id]:
             holders[token].append(doc_id)
     pairs = {pair for ids in set(map(tuple, holders.values())) for pair in combinations(ids, 2)}
-    return {(a, b) for a, b in pairs if len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b])}
+    shares = {(a, b): Fraction(len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in pairs}
+    return {pair for pair, share in shares.items() if share >= threshold}
 
 
 def components(nodes, edges) -> dict[int, int]:
