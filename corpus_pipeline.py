@@ -36,7 +36,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their target weights. A document appears once per epoch that takes it."""
+    """Bring the sources to their target weights, with a row for each epoch of a document."""
     return _recounted(MIXTURE.apply(docs))
 
 
