@@ -62,7 +62,7 @@ class Mixture:
         Repeated rows count separately. Other columns pass through, unless a result replaces them.
         """
         results = {name: F.col(name) for name in ("size", "source_size", "target", "taken")}
-        return unboxed(self._cut(sized, F.col("size"), F.lit(0)), **results)
+        return unboxed(self._cut(sized, F.col("size"), F.col("size")), **results)
 
     def apply(self, docs: DataFrame) -> DataFrame:
         """The mixed documents, measured in words: each row once for every epoch that takes it.
