@@ -4,16 +4,20 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of th
 works on all that the stage before it kept. All but the last return the columns of ``docs``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.llm.frames import on_all_cores
 from barcast.llm.jaccard import JaccardJoin
-from barcast.llm.packing import pack_documents
+from barcast.llm.packing import pack_documents, sequences
 from barcast.llm.quality_classifier import fit_quality_classifier
 from barcast.llm.queries import MIXTURE, QUALITY_THRESHOLD, training_labels
 from barcast.llm.secret_ledger import SecretLedger
 from barcast.llm.tokens import tokenizer_file
+from barcast.session import get_session
+from barcast.sinks.files import write_table
 from barcast.sources.tables import read_table
 from barcast.workspace import materialize, new_folder
 
@@ -62,8 +66,21 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    """Write the training sequences of a folder of tables, a row for each."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="the folder for the sequences")
+    options = parser.parse_args()
+    write_table(sequences(run(get_session(), options.tables)), options.output)
+
+
 def _recounted(edited: DataFrame) -> DataFrame:
     """Keep ``n_chars`` true to the edited text."""
     if "n_chars" not in edited.columns:
         return edited
     return edited.withColumn("n_chars", F.length("text").cast("long"))
+
+
+if __name__ == "__main__":
+    main()
