@@ -90,6 +90,10 @@ class UpsertTable:
         """The rows that one load brought."""
         return self._read([_Loads(load_no, load_no)])
 
+    def read_after(self, load_no: int) -> DataFrame:
+        """The winning rows among all loads that came after this one."""
+        return self._read(self._current(first=load_no + 1))
+
     def read_matching(self, wanted: DataFrame, key: str) -> DataFrame:
         """The rows whose ``key`` column has one of the values that ``wanted`` has there."""
         return self.read(narrow=lambda rows: matching(rows, wanted, key))
@@ -119,12 +123,12 @@ class UpsertTable:
         if len(parts) > 1:
             self._write(self._read(parts), merged)
 
-    def _current(self, as_of: int | None = None) -> list[_Loads]:
-        """The fewest complete folders that together hold every load up to ``as_of``.
+    def _current(self, as_of: int | None = None, first: int = 0) -> list[_Loads]:
+        """The fewest complete folders that hold every load from ``first`` up to ``as_of``.
 
         Their names follow from the load numbers, so the table's past is never listed.
         """
-        current, first = [], 0
+        current = []
         while True:
             possible = (_Loads(first, first + size - 1) for size in self._sizes_at(first))
             wanted = (loads for loads in possible if as_of is None or loads.last <= as_of)

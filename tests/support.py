@@ -22,6 +22,8 @@ HEADER = "trade_date,open,high,low,close,pre_close,vol,amount"
 
 def sample_tables(scale: str) -> str:
     """The folder of the sample tables of one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
