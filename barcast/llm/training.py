@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from barcast.llm.text import whole_text
@@ -50,7 +50,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, bounds: SampleBounds) ->
         population = dict(candidates.groupBy("label").count().limit(MAX_CLASSES + 1).collect())
         if len(population) > MAX_CLASSES:
             raise ValueError(f"The labels have more than {MAX_CLASSES} distinct values")
-        chosen = _within_bytes(_first_by_key(candidates, population, bounds), bounds)
+        chosen = _within_bounds(_lowest_keys(candidates, population, bounds), bounds)
     sampled = Counter(row.label for row in chosen)
     scale = len(chosen) / max(sum(population.values()), 1)
     weights = {label: scale * population[label] / n for label, n in sampled.items()}
@@ -73,24 +73,25 @@ def gather(sample: DataFrame) -> dict[str, pa.Array]:
     return {name: table[name].combine_chunks() for name in table.column_names}
 
 
-def _first_by_key(candidates: DataFrame, population: dict, bounds: SampleBounds) -> list[Row]:
-    """The rows with each class's lowest keys. A threshold thins large classes before they sort."""
+def _lowest_keys(candidates: DataFrame, population: dict, bounds: SampleBounds) -> list[Row]:
+    """About twice the rows wanted of each class: those whose keys lie below its threshold."""
     if not population:
         return []
-    shares = F.create_map(
-        *(F.lit(x) for label, n in population.items() for x in (label, (2 * bounds.rows + 50) / n))
-    )
-    place = F.row_number().over(Window.partitionBy("label").orderBy("key"))
-    thinned = candidates.where(F.col("key") / 2.0**64 + 0.5 <= shares[F.col("label")])
-    return thinned.withColumn("place", place).where(F.col("place") <= bounds.rows).collect()
+    sizes = F.create_map(*(F.lit(part) for entry in population.items() for part in entry))
+    expected_rank = (F.col("key") / 2.0**64 + 0.5) * sizes[F.col("label")]
+    per_class = 2 * bounds.rows + 50
+    thinned = candidates.where(expected_rank <= per_class)
+    return thinned.orderBy(expected_rank).head(2 * per_class * len(population))
 
 
-def _within_bytes(rows: list[Row], bounds: SampleBounds) -> list[Row]:
-    """Fill each class's bytes in key order. Texts that would crowd out the others come last."""
-    used, chosen = Counter(), []
+def _within_bounds(rows: list[Row], bounds: SampleBounds) -> list[Row]:
+    """Fill each class in key order. Texts that would crowd out the others come last."""
+    n_rows, n_bytes, chosen = Counter(), Counter(), []
     for row in sorted(rows, key=lambda row: (max(row.n_bytes, bounds.text_bytes // 8), row.key)):
-        if not used[row.label] or used[row.label] + row.n_bytes <= bounds.text_bytes:
-            used[row.label] += row.n_bytes
+        fits = n_bytes[row.label] + row.n_bytes <= bounds.text_bytes
+        if n_rows[row.label] < (bounds.rows if fits else 1):
+            n_rows[row.label] += 1
+            n_bytes[row.label] += row.n_bytes
             chosen.append(row)
     return chosen
 
