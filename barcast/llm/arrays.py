@@ -39,6 +39,12 @@ def list_array(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArr
     return pa.ListArray.from_arrays(pa.array(bounds_of(lengths), pa.int32()), values)
 
 
+def binary_array(values: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
+    """The bytes of each run of values, uncopied."""
+    offsets = pa.array(bounds_of(lengths) * values.itemsize, pa.int32()).buffers()[1]
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, offsets, pa.py_buffer(values)])
+
+
 def struct_array(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     """Named arrays of one length as an Arrow struct."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))

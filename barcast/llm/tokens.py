@@ -1,27 +1,22 @@
 """Turn documents into token ids and cut them into pieces that fit a training sequence."""
 
-import json
 import os
 from collections.abc import Iterator
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
 
-from barcast.llm.arrays import bounds_of, owners_of, ranges, string_bytes
+from barcast.llm.arrays import binary_array, owners_of, ranges
+from barcast.llm.encoders import Encoder
 from barcast.llm.frames import broadcast_with_code
-from barcast.llm.text import Words, chunks, whole_text
+from barcast.llm.text import chunks, whole_text
 
-TOKEN_ID = np.dtype("<u4")
 WORD_TOKENIZER = "word_bpe_49k.json"
 
 _PIECE_FIELDS = "piece int, start long, length long, ids binary"
-_REMEMBERED_BYTES = 96 * 2**20
-_BYTES_PER_ENTRY = 128
 
 
 def tokenizer_file(name: str = WORD_TOKENIZER, folder: str | None = None) -> str:
@@ -40,7 +35,7 @@ def token_pieces(
     of their own, and other columns are ignored. Executors need not see the vocabulary file.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    encoder = broadcast_with_code(docs.sparkSession, _Encoder(definition))
+    encoder = broadcast_with_code(docs.sparkSession, Encoder(definition))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -57,65 +52,12 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, limit: int) -
     n_pieces = -(-sizes // limit)
     owners, numbers = owners_of(n_pieces), ranges(0, n_pieces)
     lengths = np.minimum(sizes[owners] - numbers * limit, limit)
-    offsets = pa.array(bounds_of(lengths) * TOKEN_ID.itemsize, pa.int32()).buffers()[1]
     return pa.record_batch(
         {
             "doc_id": doc_ids.take(owners),
             "piece": numbers.astype(np.int32),
             "start": numbers * limit,
             "length": lengths,
-            "ids": pa.Array.from_buffers(
-                pa.binary(), len(lengths), [None, offsets, pa.py_buffer(ids)]
-            ),
+            "ids": binary_array(ids, lengths),
         }
     )
-
-
-class _Encoder:
-    """A tokenizer that lives as long as its worker.
-
-    A vocabulary that marks word ends drops white space and encodes each word by itself. Its words
-    are encoded once and remembered, within a fixed amount of memory. Others get whole texts.
-    """
-
-    def __init__(self, definition: str):
-        self._definition = definition
-        self._by_word = bool(json.loads(definition)["model"].get("end_of_word_suffix"))
-        self._tokenizer: Tokenizer | None = None
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and how many each text has."""
-        if not self._by_word:
-            return self._encode_each(texts.to_pylist())
-        words = Words.of(texts)
-        data, bounds = string_bytes(self._word_ids(words.vocabulary))
-        bounds = bounds // TOKEN_ID.itemsize
-        lengths = np.diff(bounds)[words.ids]
-        ids = data.view(TOKEN_ID)[ranges(bounds[words.ids], lengths)]
-        return ids, np.diff(bounds_of(lengths)[bounds_of(words.counts)])
-
-    def _word_ids(self, vocabulary: pa.Array) -> pa.Array:
-        if self._known_bytes > _REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        words = vocabulary.to_numpy(zero_copy_only=False).tolist()
-        found = list(map(self._known.get, words))
-        places = [place for place, ids in enumerate(found) if ids is None]
-        ids, lengths = self._encode_each([words[place] for place in places])
-        data, bounds = ids.tobytes(), (bounds_of(lengths) * TOKEN_ID.itemsize).tolist()
-        for place, start, stop in zip(places, bounds, bounds[1:]):
-            found[place] = self._known[words[place]] = data[start:stop]
-        self._known_bytes += 2 * len(data) + _BYTES_PER_ENTRY * len(places)
-        return pa.array(found, pa.large_binary())
-
-    def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        if self._tokenizer is None:
-            # Spark already runs a task on every core.
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            self._tokenizer = Tokenizer.from_str(self._definition)
-            self._tokenizer.no_truncation()
-            self._tokenizer.no_padding()
-        lists = [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        lengths = np.fromiter(map(len, lists), np.int64, len(lists))
-        return np.fromiter(chain.from_iterable(lists), TOKEN_ID, lengths.sum()), lengths
