@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barcast.llm.frames import join_totals
 from barcast.workspace import materialize
 
 
@@ -29,14 +30,14 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's greater neighbours on to its least one."""
-    onward = edges.join(_least_neighbours(edges).toDF("root", "least"), "root", "left")
+    onward = join_totals(edges, _least_neighbours(edges).toDF("root", "least"), "root", "left")
     return onward.select("node", F.coalesce("least", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node and its lesser neighbours to the least of them."""
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    tied = edges.join(_least_neighbours(edges), "node")
+    tied = join_totals(edges, _least_neighbours(edges), "node")
     return _downward(tied.select(moved.alias("a"), F.col("least").alias("b")))
 
 

@@ -32,6 +32,15 @@ def numbers_below(count: Column | str) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("long"), count - 1))
 
 
+def join_totals(rows: DataFrame, totals: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join aggregates by an integer ``key`` back to rows, of which one key may hold most.
+
+    Spark splits a hot key among tasks only if both sides come straight from a shuffle. A key that
+    looks recomputed keeps it from joining the aggregates where they were made.
+    """
+    return rows.join(totals.withColumn(key, F.col(key).bitwiseXOR(0)), key, how)
+
+
 def on_all_cores(rows: DataFrame) -> DataFrame:
     """Deal out a table that is too small for Spark to split. A larger one is not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from barcast.llm.arrays import bounds_of, list_array, struct_array
 from barcast.llm.components import connected_components
-from barcast.llm.frames import boxed, numbers_below, releasing_shuffles, unboxed
+from barcast.llm.frames import boxed, join_totals, numbers_below, releasing_shuffles, unboxed
 from barcast.llm.shingles import CLASS_LIMITS, prefix_signatures, shingle_sets
 from barcast.llm.text import map_texts, runs
 from barcast.workspace import materialize
@@ -92,7 +92,7 @@ class JaccardJoin:
             roots = self._components(tokens, postings)
             placed = _with_component(sets, roots, "set_id", "component")
             firsts = placed.groupBy("component").agg(F.min("first").alias("first"))
-            groups = placed.select("digest", "component").join(firsts, "component")
+            groups = join_totals(placed.select("digest", "component"), firsts, "component")
             groups = materialize(groups.select("digest", "first"), "near-copy-groups")
         first = F.coalesce("first", "document").alias("first")
         return rows.join(groups, "digest", "left").select("document", "size", first)
@@ -145,7 +145,7 @@ class JaccardJoin:
         held = stored.select("set_id", "size", F.explode("tokens").alias("token"))
         counts = held.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1")
         return (
-            held.join(counts, "token")
+            join_totals(held, counts, "token")
             .groupBy("set_id", "size")
             .agg(F.collect_list(F.struct("token", "holders")).alias("shared"))
             .where(self._reaches(F.size("shared").cast("long"), F.col("size")))
@@ -233,7 +233,7 @@ def _postings(signatures: DataFrame) -> DataFrame:
         F.max(F.struct(spare, "set_id", "size", "reach")).alias("hub"),
         F.struct(F.min("size").alias("size"), F.max("reach").alias("reach")).alias("best_case"),
     )
-    joined = signatures.join(buckets.where(F.col("n_sets") > 1), "signature")
+    joined = join_totals(signatures, buckets.where(F.col("n_sets") > 1), "signature")
     return joined.where(_may_link(F.struct("size", "reach"), F.col("best_case"))).drop("best_case")
 
 
@@ -255,7 +255,7 @@ def _across_components(postings: DataFrame) -> DataFrame:
         )
 
     strays = postings.where("stray").groupBy("signature").agg(F.count("*").alias("n_strays"))
-    unsettled = postings.join(strays, "signature")
+    unsettled = join_totals(postings, strays, "signature")
     joined = side(unsettled.where("stray"), "one", "n_strays", "n_sets").join(
         side(unsettled, "other", "n_sets", "n_strays"),
         ["signature", "block_n_sets", "block_n_strays"],

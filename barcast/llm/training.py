@@ -41,7 +41,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, bounds: SampleBounds) ->
     texts = docs.select("doc_id", whole_text().alias("text")).withColumn("key", F.xxhash64("text"))
     candidates = (
         texts.select("doc_id", "key", F.octet_length("text").alias("n_bytes"))
-        .join(labels.select("doc_id", "label").dropna(), "doc_id")
+        .join(labels.select("doc_id", "label").dropna().distinct(), "doc_id")
         .groupBy("label", "key")
         .agg(F.min("doc_id").alias("doc_id"), F.max("n_bytes").alias("n_bytes"))
         .where(F.col("n_bytes") > 0)
