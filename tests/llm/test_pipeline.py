@@ -74,3 +74,14 @@ def no_rows(spark, tmp_path_factory):
 @pytest.mark.parametrize("query", [*QUERIES, corpus_pipeline.run])
 def test_no_input_gives_no_rows(spark, no_rows, query):
     assert query(spark, no_rows).collect() == []
+
+
+@pytest.mark.parametrize("query", [one for one in QUERIES if one != queries.nearest_neighbours])
+def test_texts_without_words_or_valid_bytes_get_a_row_each(spark, tmp_path, query):
+    # The last text is made up of bytes that are not UTF-8.
+    rows = [(i, text, "en", None) for i, text in enumerate((None, b"", b" \n", b"\xff\xc3"))]
+    docs = frame(spark, rows, "doc_id long, text binary, lang string, source string")
+    docs.withColumn("text", docs.text.cast("string")).write.parquet(f"{tmp_path}/documents.parquet")
+    known = docs.selectExpr("doc_id", "1 AS quality", "int(doc_id % 2) AS toxic")
+    known.write.parquet(f"{tmp_path}/labels.parquet")
+    assert sorted(row.doc_id for row in query(spark, str(tmp_path)).collect()) == [0, 1, 2, 3]
