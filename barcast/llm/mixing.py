@@ -44,7 +44,8 @@ class Mixture:
 
     No source gives more than ``max_epochs`` times its size. What that leaves over is shared out
     again by weight, until no source is above its limit or all are at it. Each source is sorted in
-    ``2 ** range_bits`` ranges, a number that changes no result.
+    ``2 ** range_bits`` ranges, a number that changes no result. Weights and targets are worked out
+    in one task, on a row per source.
     """
 
     weights: Weights

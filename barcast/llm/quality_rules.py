@@ -1,4 +1,4 @@
-"""Judge documents by their statistics: two fixed rules, then boosted trees fitted to labels."""
+"""Assess documents by their statistics: two fixed rules, then boosted trees fitted to labels."""
 
 from dataclasses import dataclass
 
@@ -42,12 +42,12 @@ class QualityRules:
     max_repeated_percent: int = 50
     min_score: float = 0.5
 
-    def judge(self, docs: DataFrame) -> DataFrame:
+    def assess(self, docs: DataFrame) -> DataFrame:
         """Add the ``COUNTS`` of each whole text, its ``score``, ``base_failed`` and ``kept``.
 
         A document is kept if it passes the fixed rules and scores at least ``min_score``. Null and
-        empty texts have no words and fail. Every row is judged by itself, without a shuffle. Other
-        columns pass through, unless a result replaces them.
+        empty texts have no words and fail. Every row is assessed by itself, without a shuffle.
+        Other columns pass through, unless a result replaces them.
         """
 
         def measure(texts: pa.Array) -> pa.Array:

@@ -54,9 +54,9 @@ def source_mixing(spark: SparkSession, tables: str) -> DataFrame:
 def quality_rules(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's statistics, and whether the fixed and the learned rules keep it."""
     docs = _documents(spark, tables)
-    judged = fit_quality_rules(docs, training_labels(spark, tables, "quality")).judge(docs)
+    assessed = fit_quality_rules(docs, training_labels(spark, tables, "quality")).assess(docs)
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    return judged.select("doc_id", *counts, "base_failed", "kept", "score")
+    return assessed.select("doc_id", *counts, "base_failed", "kept", "score")
 
 
 def quality_classifier(spark: SparkSession, tables: str) -> DataFrame:

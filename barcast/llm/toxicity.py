@@ -184,7 +184,7 @@ class _Training:
         return self._model
 
     def _worst_windows(self, label: int, trained: bool) -> Iterator[pa.Array]:
-        """Each text's worst window, judged by the ratios until the network has been trained."""
+        """Each text's worst window, going by the ratios until the network has been trained."""
         for part in chunks(self._classes[label]):
             windows = Windows.of(self._classes[label][part])
             inputs = self._model.inputs(Spellings.of(windows.words.vocabulary), self._ratios[label])
