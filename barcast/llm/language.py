@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barcast.llm.arrays import bounds_of, string_bytes, struct_array
-from barcast.llm.frames import boxed, broadcast_with_code, unboxed
+from barcast.llm.frames import broadcast_with_code
 from barcast.llm.suffix_automaton import PADDING, SuffixAutomaton
 from barcast.llm.text import map_texts
 from barcast.llm.training import SampleBounds, gather, labelled_sample
@@ -49,9 +49,7 @@ class LanguageIdentifier:
         model = broadcast_with_code(docs.sparkSession, self)
         fields = "lang_pred string, score double"
         found = map_texts(lambda texts: model.value.predict(texts), fields, "text", _CHUNK_BYTES)
-        return unboxed(
-            boxed(docs, found=found), lang_pred=F.col("found.lang_pred"), score=F.col("found.score")
-        )
+        return docs.withColumns({"lang_pred": found.lang_pred, "score": found.score})
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
         """The same for non-null texts in memory."""

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from barcast.llm.arrays import sigmoid, struct_array
 from barcast.llm.boosting import Boosting, FlatTrees
-from barcast.llm.frames import boxed, unboxed
 from barcast.llm.statistics import COUNTS, text_counts
 from barcast.llm.text import map_texts
 from barcast.llm.training import SampleBounds, gather, labelled_sample
@@ -54,12 +53,12 @@ class QualityRules:
             counts = text_counts(texts)
             return struct_array(**counts, score=sigmoid(self.trees.log_odds(_features(counts))))
 
-        measured = boxed(docs, found=map_texts(measure, f"{_COUNT_FIELDS}, score double", "text"))
-        found = {name: F.col("found")[name] for name in (*COUNTS, "score")}
+        measured = map_texts(measure, f"{_COUNT_FIELDS}, score double", "text")
+        found = {name: measured[name] for name in (*COUNTS, "score")}
         repetitive = 100 * found["n_repeat_words"] > self.max_repeated_percent * found["n_words"]
         failed = (found["n_words"] < self.min_words) | repetitive
         kept = ~failed & (found["score"] >= self.min_score)
-        return unboxed(measured, **found, base_failed=failed, kept=kept)
+        return docs.withColumns({**found, "base_failed": failed, "kept": kept})
 
 
 def fit_quality_rules(
