@@ -17,6 +17,10 @@ from barcast.workspace import materialize
 
 Weights = Callable[[Column], Column]
 
+# Inside a struct, a null source joins and groups like any other. This is the type as it is stored,
+# nullable fields included, so that joining and sorting the documents share one shuffle.
+_RANGE = "struct<source: string, number: bigint>"
+
 
 def named_weights(weights: Mapping[str | None, float]) -> Weights:
     """A weight for each named source. Others weigh nothing and are left out of the mix."""
@@ -84,8 +88,7 @@ class Mixture:
 
     def _cut(self, rows: DataFrame, size: Column, tie_break: Column) -> DataFrame:
         key = F.xxhash64(F.lit(self.seed), "doc_id", tie_break)
-        # Inside a struct, a null source joins and groups like any other.
-        key_range = F.struct("source", F.shiftright(key, 64 - self.range_bits).alias("number"))
+        key_range = F.struct("source", F.shiftright(key, 64 - self.range_bits)).cast(_RANGE)
         keyed = boxed(rows, range=key_range, key=key, size=F.coalesce(size, F.lit(0)).cast("long"))
         totals = keyed.groupBy("range").agg(F.sum("size").alias("range_size"))
         budgets = materialize(self._budgets(materialize(totals, "range-sizes")), "range-budgets")

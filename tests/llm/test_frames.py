@@ -4,6 +4,7 @@ import pytest
 
 from barcast.llm import queries
 from barcast.llm.frames import join_totals
+from barcast.sources.tables import read_table
 from tests.support import sample_tables
 
 
@@ -26,3 +27,11 @@ def test_scoring_reads_two_columns_and_each_text_once(spark, monkeypatch, capsys
     plan = capsys.readouterr().out
     assert "ReadSchema: struct<doc_id:bigint,text:string>" in plan
     assert (plan.count("by_chunk"), plan.count("Exchange")) == (1, 0)
+
+
+def test_mixing_shuffles_the_texts_once(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    queries.MIXTURE.apply(read_table(session, sample_tables("sf0.001"), "documents")).explain()
+    of_texts, _ = capsys.readouterr().out.split("FileScan", 1)
+    assert of_texts.count("Exchange") == 1
