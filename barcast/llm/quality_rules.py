@@ -5,7 +5,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from barcast.llm.arrays import sigmoid, struct_array
 from barcast.llm.boosting import Boosting, FlatTrees

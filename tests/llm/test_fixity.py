@@ -102,3 +102,7 @@ def test_only_the_differing_branch_is_descended(spark):
     suspects = MerkleTrees.build(frame(spark, rows, ARCHIVES)).suspect_records(["a", "b"])
     same_range = [offset for offset in OFFSETS if offset >> 16 == OFFSETS[450] >> 16]
     assert tuples(suspects, "replica", "offset") == [(r, at) for r in "ab" for at in same_range]
+
+
+def test_no_archives_give_an_empty_report(spark):
+    assert MerkleTrees.build(frame(spark, [], ARCHIVES)).audit(["a", "b"]).collect() == []

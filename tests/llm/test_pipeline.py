@@ -1,6 +1,5 @@
 """The stages one after another, and every corpus query on tables without rows."""
 
-import inspect
 from fractions import Fraction
 
 import pytest
@@ -12,14 +11,19 @@ from barcast.sources.tables import read_table
 from barcast.workspace import materialize
 from tests.llm import brute_force
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, sample, with_clashing_columns
-from tests.support import frame, sample_tables
+from tests.support import frame, sample_tables, side_by_side
 
-QUERIES = [
-    function
-    for _, function in inspect.getmembers(queries, inspect.isfunction)
-    if list(inspect.signature(function).parameters) == ["spark", "tables"]
-    and not function.__name__.startswith("_")
-]
+TEXT_QUERIES = (
+    queries.jaccard_join,
+    queries.best_fit_packing,
+    queries.source_mixing,
+    queries.quality_rules,
+    queries.quality_classifier,
+    queries.language_id,
+    queries.toxicity,
+    queries.secret_scan,
+)
+ALL_JOBS = (corpus_pipeline.run, *TEXT_QUERIES, queries.nearest_neighbours)
 
 
 def n_words(rows) -> int:
@@ -68,20 +72,26 @@ def no_rows(spark, tmp_path_factory):
     for name in ("documents", "labels", "embeddings"):
         table = read_table(spark, sample_tables("sf0.001"), name)
         table.limit(0).write.parquet(f"{folder}/{name}.parquet")
-    return str(folder)
+    yield from side_by_side(lambda job: job(spark, str(folder)).collect(), ALL_JOBS)
 
 
-@pytest.mark.parametrize("query", [*QUERIES, corpus_pipeline.run])
-def test_no_input_gives_no_rows(spark, no_rows, query):
-    assert query(spark, no_rows).collect() == []
+@pytest.mark.parametrize("job", ALL_JOBS)
+def test_no_input_gives_no_rows(no_rows, job):
+    assert no_rows[job].result() == []
 
 
-@pytest.mark.parametrize("query", [one for one in QUERIES if one != queries.nearest_neighbours])
-def test_texts_without_words_or_valid_bytes_get_a_row_each(spark, tmp_path, query):
+@pytest.fixture(scope="module")
+def no_words(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("no-words")
     # The last text is made up of bytes that are not UTF-8.
     rows = [(i, text, "en", None) for i, text in enumerate((None, b"", b" \n", b"\xff\xc3"))]
     docs = frame(spark, rows, "doc_id long, text binary, lang string, source string")
-    docs.withColumn("text", docs.text.cast("string")).write.parquet(f"{tmp_path}/documents.parquet")
+    docs.withColumn("text", docs.text.cast("string")).write.parquet(f"{folder}/documents.parquet")
     known = docs.selectExpr("doc_id", "1 AS quality", "int(doc_id % 2) AS toxic")
-    known.write.parquet(f"{tmp_path}/labels.parquet")
-    assert sorted(row.doc_id for row in query(spark, str(tmp_path)).collect()) == [0, 1, 2, 3]
+    known.write.parquet(f"{folder}/labels.parquet")
+    yield from side_by_side(lambda query: query(spark, str(folder)).collect(), TEXT_QUERIES)
+
+
+@pytest.mark.parametrize("query", TEXT_QUERIES)
+def test_texts_without_words_or_valid_bytes_get_a_row_each(no_words, query):
+    assert sorted(row.doc_id for row in no_words[query].result()) == [0, 1, 2, 3]
