@@ -1,7 +1,8 @@
 """Builders of small inputs and a comparison of tables, shared by the tests."""
 
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -27,6 +28,13 @@ def sample_tables(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+def side_by_side(job: Callable, cases: Iterable[Hashable]) -> Iterator[dict[Hashable, Future]]:
+    """For a fixture: start a job per case, since one alone leaves most cores idle on small data."""
+    with ThreadPoolExecutor(4) as pool:
+        yield {case: pool.submit(job, case) for case in cases}
+        pool.shutdown(cancel_futures=True)
+
+
 def day(offset: int) -> date:
     """The date ``offset`` days after Monday, 1 January 2024."""
     return FIRST_DAY + timedelta(days=offset)

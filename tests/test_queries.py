@@ -1,22 +1,17 @@
 """Every query against its SQL statement, and on input without rows."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from barcast.plans.backtest import NoFoldError
 from barcast.queries import plain_sql
 from barcast.queries.catalog import QUERIES
-from tests.support import assert_same_rows, in_sql
+from tests.support import assert_same_rows, in_sql, side_by_side
 
 WITHOUT_ROWS = sorted(QUERIES.keys() - {"walk_forward_backtest", "approx_feature_profile"})
 
 
 def started(spark, tables, names):
-    """Run queries side by side, since one alone leaves most cores idle on such small tables."""
-    with ThreadPoolExecutor(4) as pool:
-        yield {n: pool.submit(lambda n=n: QUERIES[n](spark, tables).toArrow()) for n in names}
-        pool.shutdown(cancel_futures=True)
+    return side_by_side(lambda name: QUERIES[name](spark, tables).toArrow(), names)
 
 
 @pytest.fixture(scope="module")
