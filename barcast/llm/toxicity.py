@@ -34,6 +34,10 @@ _WORD_PART = slice(_N_RATIOS, _N_RATIOS + _EMBEDDING)
 _CHARACTER_PART = slice(_WORD_PART.stop, _WORD_PART.stop + _EMBEDDING)
 _N_INPUTS = _CHARACTER_PART.stop + 1
 _PRIOR_DOCS = 8.0
+# A document vouches for an n-gram once for each different word that holds it, up to this many.
+_VOTES_PER_DOCUMENT = 4
+# The log-odds, before any example is seen, that a word or an n-gram says nothing about toxicity.
+_NEUTRAL_LOG_ODDS = 8.0
 _SCORED_WINDOWS, _BATCH_WINDOWS = 512, 64
 _LEARNING_RATE, _EMBEDDING_RATE, _WEIGHT_DECAY = 0.02, 0.05, 0.02
 
@@ -160,13 +164,13 @@ class _Training:
 
     def __init__(self, classes: list[pa.Array], shares: np.ndarray, seed: int):
         self._classes, self._shares, self._random = classes, shares, np.random.default_rng(seed)
-        clean, toxic = map(_document_counts, classes)
+        clean, toxic = map(_votes, classes)
         prior = (toxic.sum() + 1) / (toxic.sum() + clean.sum() + 2)
         network = recurrent.initial_parameters(_N_INPUTS, self._random)
         vectors = np.zeros((2, _EMBEDDING_ROWS, _EMBEDDING), np.float32)
         self._model = ToxicityClassifier(network, _ratios(toxic, clean, prior), *vectors)
         self._optimiser, self._has_examples = Adam(network, _WEIGHT_DECAY), toxic.any()
-        # A training document sees the ratios without its own counts, as an unseen one would.
+        # A training document sees the ratios without its own votes, as an unseen one would.
         self._ratios = (_ratios(toxic, clean - 1, prior), _ratios(toxic - 1, clean, prior))
 
     def run(self, passes: int, steps: int) -> ToxicityClassifier:
@@ -225,22 +229,36 @@ def _add_rows(table: np.ndarray, buckets: np.ndarray, changes: np.ndarray) -> No
         np.add.at(column, buckets % _EMBEDDING_ROWS, change)
 
 
-def _document_counts(texts: pa.Array) -> np.ndarray:
-    """For each hash bucket, the number of texts that have a word or an n-gram in it."""
-    counts = np.zeros(2**_HASH_BITS, np.int32)
+def _votes(texts: pa.Array) -> np.ndarray:
+    """Row n: for each hash bucket, the number of texts in which over n different words fall in it.
+
+    So a stem that a text uses with several endings stands out from the n-grams of a chance word.
+    """
+    votes = np.zeros((_VOTES_PER_DOCUMENT, 2**_HASH_BITS), np.int32)
     for part in chunks(texts):
         words = Windows.of(texts[part]).words
         spellings = Spellings.of(words.vocabulary)
         starts = bounds_of(spellings.sizes)
-        for ids in np.split(words.ids, np.cumsum(words.counts)[:-1]):
+        for written in np.split(words.ids, np.cumsum(words.counts)[:-1]):
+            ids = np.unique(written)
             grams = spellings.grams[:, ranges(starts[ids], spellings.sizes[ids])]
-            # An index that occurs several times is incremented once.
-            counts[np.concatenate([spellings.words[ids], grams.ravel()])] += 1
-    return counts
+            # Near the end of a word, n-grams of several lengths are one and the same.
+            held = [spellings.words[ids], grams[0], grams[1:][grams[1:] != grams[:-1]]]
+            buckets, n_words = np.unique(np.concatenate(held, dtype=np.int32), return_counts=True)
+            for fewer, row in enumerate(votes):
+                row[buckets[n_words > fewer]] += 1
+    return votes
 
 
-def _ratios(toxic: np.ndarray, clean: np.ndarray, prior: float) -> np.ndarray:
-    """Smoothed log-odds of toxic against clean, relative to those of an arbitrary feature."""
-    evidence_for = np.log1p(np.maximum(toxic, 0) / (_PRIOR_DOCS * prior))
-    against = np.log1p(np.maximum(clean, 0) / (_PRIOR_DOCS * (1 - prior)))
-    return (evidence_for - against).astype(np.float32)
+def _ratios(toxic_votes: np.ndarray, clean_votes: np.ndarray, prior: float) -> np.ndarray:
+    """Smoothed log-odds of toxic against clean, relative to those of an arbitrary feature.
+
+    Among a million features, many lean to one class by luck. Each ratio is therefore weighed by
+    the chance that its lean is real, going by the likelihood ratio of its votes.
+    """
+    toxic, clean = (np.maximum(votes, 0).sum(axis=0) for votes in (toxic_votes, clean_votes))
+    total, log_odds, surprise = np.maximum(toxic + clean, 1), 0, 0
+    for sign, votes, share in ((1, toxic, prior), (-1, clean, 1 - prior)):
+        log_odds += sign * np.log1p(votes / (_PRIOR_DOCS * share))
+        surprise += votes * np.log(np.maximum(votes, 1) / (total * share))
+    return (log_odds * sigmoid(surprise - _NEUTRAL_LOG_ODDS)).astype(np.float32)

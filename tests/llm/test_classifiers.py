@@ -89,6 +89,17 @@ def test_one_insult_is_found_anywhere_in_a_long_text_even_respelled(spark):
     assert model.scores(pa.array(toxic)).min() > 0.5 > model.scores(pa.array([clean]))
 
 
+def test_a_few_dozen_toxic_examples_raise_few_false_alarms_on_unseen_texts(spark):
+    tables = sample_tables("sf0.01")
+    known = queries.training_labels(spark, tables, "toxic")
+    model = fit_toxicity(read_table(spark, tables, "documents"), known)
+    rows = sample("documents", "sf0.1").merge(sample("labels", "sf0.1")).dropna()
+    unseen = rows[~rows.text.isin(sample("documents").text)]
+    flagged = model.scores(pa.array(unseen.text.tolist())) >= 0.5
+    assert flagged[unseen.toxic == 0].mean() < 0.02
+    assert flagged[unseen.toxic == 1].mean() > 2 / 3
+
+
 def test_windows_overlap_and_cover_every_word():
     lengths = (0, 1, WINDOW_WORDS, WINDOW_WORDS + 1, 1000)
     windows = Windows.of(pa.array(" ".join(map(str, range(n))) for n in lengths))
