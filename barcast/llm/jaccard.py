@@ -4,9 +4,11 @@
 2. Tokens that only one set holds come first in every prefix and match nothing. A set whose whole
    prefix consists of them is settled, which a fixed slice of the token space is enough to prove.
 3. The other sets are indexed by single rare tokens and combinations of frequent ones.
-4. Each set is verified against the hub of each of its signatures. Then the sets that ended outside
-   their hub's component are verified against the rest. So a large group of near copies costs its
-   size and not its square, and no link that could join two components is left out.
+4. Each set is verified against the hub of each of its signatures.
+5. The strays of a signature are the sets outside its largest component. A few of them, the scouts,
+   are verified against all its other components, then ever more, until no stray is left. So a
+   large group of near copies costs its size and not its square, even where its hub is a stranger,
+   and no link that could join two components is left out.
 
 Every step is written to the shared folder, so the loss of an executor repeats one step at most.
 """
@@ -33,6 +35,7 @@ from barcast.workspace import materialize
 
 # The slice of the token space that step 2 counts, as a multiple of the share a prefix takes.
 _PROBE_FACTOR = Fraction(5, 3)
+_FIRST_SCOUTS, _SCOUT_GROWTH = 8, 16
 _BLOCK_SETS = 256
 _CHUNK_TOKENS = 2**17
 
@@ -76,7 +79,7 @@ class JaccardJoin:
         """
         with releasing_shuffles(docs.sparkSession):
             rows, sets, tokens, postings = self._index(docs)
-            alone = postings.withColumns({"component": F.col("set_id"), "stray": F.lit(True)})
+            alone = postings.withColumns({"component": F.col("set_id"), "scout": F.lit(True)})
             links = self._verified(materialize(_across_components(alone), "candidates"), tokens)
         for side in "ab":
             names = sets.select("set_id", "first.doc_id").toDF(side, f"id_{side}")
@@ -158,14 +161,16 @@ class JaccardJoin:
         tried = materialize(_pairs(near_hub, "set_id", "hub.set_id"), "candidates")
         roots = connected_components(self._verified(tried, tokens))
 
-        crowded = spokes.where(F.col("n_sets") > 2).withColumn("hub", F.col("hub.set_id"))
-        crowded = _with_component(crowded, roots, "set_id", "component")
-        crowded = _with_component(crowded, roots, "hub", "hub_component")
-        crowded = crowded.withColumn("stray", F.col("component") != F.col("hub_component"))
-        candidates = _across_components(materialize(crowded, "postings"))
-        untried = candidates.join(tried, ["a", "b"], "left_anti")
-        links = self._verified(materialize(untried, "candidates"), tokens)
-        return connected_components(links.select("a", "b").union(roots))
+        waiting, quota = spokes.where(F.col("n_sets") > 2), _FIRST_SCOUTS
+        while not waiting.isEmpty():
+            contested = materialize(_with_scouts(waiting, roots, quota), "postings")
+            untried = _across_components(contested).join(tried, ["a", "b"], "left_anti")
+            untried = materialize(untried, "candidates")
+            links = self._verified(untried, tokens).select("a", "b")
+            roots, tried = connected_components(links.union(roots)), tried.union(untried)
+            waiting = contested.where(~F.col("scout") & (F.col("n_strays") > quota))
+            quota *= _SCOUT_GROWTH
+        return roots
 
     def _verified(self, pairs: DataFrame, tokens: DataFrame) -> DataFrame:
         """The pairs ``(a, b)`` that link. A token of one set alone counts only in its size."""
@@ -237,8 +242,28 @@ def _postings(signatures: DataFrame) -> DataFrame:
     return joined.where(_may_link(F.struct("size", "reach"), F.col("best_case"))).drop("best_case")
 
 
+def _with_scouts(postings: DataFrame, roots: DataFrame, quota: int) -> DataFrame:
+    """The postings of signatures that span components, with about ``quota`` strays as scouts.
+
+    A signature with no more strays than that sends them all. A set draws the same lot under all
+    its signatures, so they tend to ask for the same pairs.
+    """
+    placed = postings.select("signature", "set_id", "size", "reach")
+    placed = _with_component(placed, roots, "set_id", "component")
+    parts = placed.groupBy("signature", "component").count()
+    buckets = parts.groupBy("signature").agg(
+        F.sum("count").alias("n_sets"),
+        (F.sum("count") - F.max("count")).alias("n_strays"),
+        F.max(F.struct("count", "component"))["component"].alias("largest"),
+    )
+    lot = F.pmod(F.xxhash64(F.lit(quota), "set_id"), F.lit(2**52)) / 2**52
+    scout = (F.col("component") != F.col("largest")) & (lot * F.col("n_strays") <= quota)
+    contested = join_totals(placed, buckets.where(F.col("n_strays") > 0), "signature")
+    return contested.withColumn("scout", scout).drop("largest")
+
+
 def _across_components(postings: DataFrame) -> DataFrame:
-    """Pairs of a stray and a set of another component that share a signature and may link.
+    """Pairs of a scout and a set of another component that share a signature and may link.
 
     Both sides of a signature are cut into blocks, and each pair of blocks is a key of its own.
     """
@@ -251,17 +276,17 @@ def _across_components(postings: DataFrame) -> DataFrame:
             "signature",
             F.pmod(F.xxhash64("set_id"), blocks(own)).alias(f"block_{own}"),
             numbers_below(blocks(other)).alias(f"block_{other}"),
-            F.struct("set_id", "size", "reach", "component", "stray").alias(name),
+            F.struct("set_id", "size", "reach", "component", "scout").alias(name),
         )
 
-    strays = postings.where("stray").groupBy("signature").agg(F.count("*").alias("n_strays"))
-    unsettled = join_totals(postings, strays, "signature")
-    joined = side(unsettled.where("stray"), "one", "n_strays", "n_sets").join(
-        side(unsettled, "other", "n_sets", "n_strays"),
-        ["signature", "block_n_sets", "block_n_strays"],
+    scouts = postings.where("scout").groupBy("signature").agg(F.count("*").alias("n_scouts"))
+    scouted = join_totals(postings, scouts, "signature")
+    joined = side(scouted.where("scout"), "one", "n_scouts", "n_sets").join(
+        side(scouted, "other", "n_sets", "n_scouts"),
+        ["signature", "block_n_sets", "block_n_scouts"],
     )
     one, other = F.col("one"), F.col("other")
-    once = ~other.stray | (one.component < other.component)
+    once = (one.component < other.component) | (~other.scout & (one.component > other.component))
     return _pairs(joined.where(once & _may_link(one, other)), "one.set_id", "other.set_id")
 
 
