@@ -52,3 +52,20 @@ def test_a_large_table_is_dealt_out_by_bar_before_copies_are_compared(spark, odd
     assert re.match(r" hashpartitioning\(ts_code#\d+, trade_date#\d+, \d+\)", reading)
     assert "Aggregate" not in reading
     support.assert_same_rows(bars, support.in_sql("normalize_bars", odd_tables))
+
+
+def test_all_features_share_one_shuffle_after_cleaning(spark, odd_tables, large):
+    assert plan_of(inputs.features(spark, odd_tables)).count("Exchange") == 2
+    table = QUERIES["feature_table"](spark, odd_tables)
+    assert all(path.endswith(".zstd.parquet") for path in table.inputFiles())
+    support.assert_same_rows(table, support.in_sql("feature_table", odd_tables))
+
+
+@pytest.mark.parametrize("n_bars", [1, 33, 34, 200])
+def test_the_macd_equals_that_of_pandas_across_gaps(spark, n_bars):
+    random = np.random.default_rng(n_bars)
+    values = [None if random.random() < 0.2 else random.uniform(5, 50) for _ in range(n_bars)]
+    fast, slow = (pd.Series(values).ewm(span=span, adjust=False).mean() for span in (12, 26))
+    expected = fast - slow - (fast - slow).ewm(span=9, adjust=False).mean()
+    found = support.column(with_macd(support.closes(spark, values)), "macd_hist")
+    np.testing.assert_allclose(np.array(found, float), expected, rtol=0, atol=1e-13)
