@@ -69,3 +69,9 @@ def test_the_macd_equals_that_of_pandas_across_gaps(spark, n_bars):
     expected = fast - slow - (fast - slow).ewm(span=9, adjust=False).mean()
     found = support.column(with_macd(support.closes(spark, values)), "macd_hist")
     np.testing.assert_allclose(np.array(found, float), expected, rtol=0, atol=1e-13)
+
+
+def test_the_design_matrix_shuffles_bars_once_after_its_joins(spark, odd_tables, large):
+    matrix = QUERIES["design_matrix"](spark, odd_tables)
+    assert plan_of(matrix).split("Join")[0].count("Exchange") == 1
+    support.assert_same_rows(matrix, support.in_sql("design_matrix", odd_tables))
