@@ -75,3 +75,21 @@ def test_the_design_matrix_shuffles_bars_once_after_its_joins(spark, odd_tables,
     matrix = QUERIES["design_matrix"](spark, odd_tables)
     assert plan_of(matrix).split("Join")[0].count("Exchange") == 1
     support.assert_same_rows(matrix, support.in_sql("design_matrix", odd_tables))
+
+
+def test_a_refresh_merges_and_restates_bars_in_one_shuffle(
+    spark, odd_tables, large, monkeypatch, tmp_path
+):
+    raw, store = read_table(spark, odd_tables, "daily_bars"), FeatureStore(spark, str(tmp_path))
+    store.refresh(raw.where(raw.bar_id % 3 != 0))
+    plans, upsert = {}, UpsertTable.upsert
+
+    def noting_plan(table, rows, load_no):
+        plans[table.path] = plan_of(rows)
+        return upsert(table, rows, load_no)
+
+    monkeypatch.setattr(UpsertTable, "upsert", noting_plan)
+    store.refresh(raw.where(raw.bar_id % 3 == 0))
+    assert plans[store.bars.path].split("Union")[0].count("Exchange") == 1
+    expected = support.in_sql("feature_table", odd_tables)
+    support.assert_same_rows(store.bars.read().select(expected.column_names), expected)
