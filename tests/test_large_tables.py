@@ -93,3 +93,9 @@ def test_a_refresh_merges_and_restates_bars_in_one_shuffle(
     assert plans[store.bars.path].split("Union")[0].count("Exchange") == 1
     expected = support.in_sql("feature_table", odd_tables)
     support.assert_same_rows(store.bars.read().select(expected.column_names), expected)
+
+
+@pytest.mark.parametrize("name", ["forest_forecast", "regime_adaptive_retraining"])
+def test_forests_are_fitted_where_their_features_are_derived(spark, walks, large, name):
+    plan = plan_of(QUERIES[name](spark, walks))
+    assert not shuffles_features(plan[plan.index("FlatMapGroupsInArrow") :])
