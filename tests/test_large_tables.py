@@ -99,3 +99,19 @@ def test_a_refresh_merges_and_restates_bars_in_one_shuffle(
 def test_forests_are_fitted_where_their_features_are_derived(spark, walks, large, name):
     plan = plan_of(QUERIES[name](spark, walks))
     assert not shuffles_features(plan[plan.index("FlatMapGroupsInArrow") :])
+
+
+def test_a_forecast_run_shuffles_no_features_to_its_models(spark, walks, monkeypatch, tmp_path):
+    plans, write_table = [], backtest.write_table
+
+    def noting_plan(rows, path):
+        plans.append(plan_of(rows))
+        return write_table(rows, path)
+
+    monkeypatch.setattr(backtest, "write_table", noting_plan)
+    watchlist = support.frame(spark, [("S0", None, None, None)], "watchlist")
+    run = ForecastRun(str(tmp_path), forest=SMALL_FOREST)
+    summary = run.from_stored_bars(read_table(spark, walks, "daily_bars"), watchlist)
+    assert support.tuples(summary, "ts_code", "folds") == [("S0", 1)]
+    assert plans[0].count("Exchange") == 1
+    assert not shuffles_features(plans[0])
