@@ -115,3 +115,13 @@ def test_a_forecast_run_shuffles_no_features_to_its_models(spark, walks, monkeyp
     assert support.tuples(summary, "ts_code", "folds") == [("S0", 1)]
     assert plans[0].count("Exchange") == 1
     assert not shuffles_features(plans[0])
+
+
+def test_stored_models_are_read_a_few_at_a_time(spark, tmp_path):
+    bars = [bar for i in range(40) for bar in support.random_walk(f"S{i}", 280, i, 1000 * i)]
+    raw = support.frame(spark, bars, "daily_bars")
+    train_models(raw, support.day(300), str(tmp_path), SMALL_FOREST)
+    files = map(pq.read_metadata, tmp_path.glob("*.parquet"))
+    groups = [file.row_group(i).num_rows for file in files for i in range(file.num_row_groups)]
+    assert sum(groups) == 40
+    assert max(groups) <= 4
