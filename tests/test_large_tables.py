@@ -125,3 +125,35 @@ def test_stored_models_are_read_a_few_at_a_time(spark, tmp_path):
     groups = [file.row_group(i).num_rows for file in files for i in range(file.num_row_groups)]
     assert sum(groups) == 40
     assert max(groups) <= 4
+
+
+def most_tasks(spark, group, job):
+    """The most tasks in any stage that ``job`` runs."""
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        job()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    return max(tracker.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds)
+
+
+@pytest.fixture(scope="module")
+def many_snapshots(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("many snapshots")
+    symbols = spark.range(50).selectExpr("concat('S', id) AS ts_code")
+    bars = support.closes(spark, [1]).drop("ts_code").crossJoin(symbols)
+    snapshots.write_snapshots(bars, str(folder))
+    return folder
+
+
+def test_snapshots_keep_their_checksums_and_are_listed_in_few_tasks(spark, many_snapshots):
+    folder, settings = str(many_snapshots), "spark.sql.sources.parallelPartitionDiscovery"
+    usual = spark.conf.get(f"{settings}.parallelism")
+    assert most_tasks(spark, "manifest", lambda: snapshots.snapshot_manifest(spark, folder)) <= 8
+    assert spark.conf.get(f"{settings}.parallelism") == usual
+    assert snapshots.snapshot_manifest(spark, folder).count() == 50
+    names = {file.name for file in (many_snapshots / "file=S7_daily.csv").iterdir()}
+    assert names == {"S7_daily.csv", ".S7_daily.csv.crc"}
