@@ -157,3 +157,8 @@ def test_snapshots_keep_their_checksums_and_are_listed_in_few_tasks(spark, many_
     assert snapshots.snapshot_manifest(spark, folder).count() == 50
     names = {file.name for file in (many_snapshots / "file=S7_daily.csv").iterdir()}
     assert names == {"S7_daily.csv", ".S7_daily.csv.crc"}
+
+
+def test_a_folder_of_exports_is_opened_in_few_tasks(spark, many_snapshots):
+    assert most_tasks(spark, "exports", lambda: read_folder(spark, str(many_snapshots))) <= 8
+    assert read_folder(spark, str(many_snapshots)).count() == 50
